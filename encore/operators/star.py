@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import calendar_parts
-from encore.operators.keys import new_keys_only, require_not_null, with_dense_ids
+from encore.operators.keys import new_keys_only, null_safe_anti, require_not_null, with_dense_ids
 from encore.schemas import REQUIRED, SONGPLAY_TUPLE
 
 PLAY_PAGE = "NextSong"
@@ -66,12 +66,15 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def build_songplays(events: DataFrame, songs: DataFrame, start_id: int = 0) -> DataFrame:
+def build_songplays(
+    events: DataFrame, songs: DataFrame, start_id: int = 0, stored: DataFrame | None = None
+) -> DataFrame:
     """Fact rows with dense surrogate ids start_id .. start_id + n - 1.
 
     Ids follow the ascending order of the eight tuple columns, so the same input gives
     the same ids on every run. A NULL user_id, song_id, artist_id or session_id fails
-    the job before anything is written.
+    the job before anything is written. With ``stored`` (repeatable loads), tuples
+    equal to a stored row on all eight columns, NULLs equal, are left out.
     """
     tuples = match_songs(events, songs).select(
         F.col("ts").alias("start_time"),
@@ -84,6 +87,8 @@ def build_songplays(events: DataFrame, songs: DataFrame, start_id: int = 0) -> D
         "user_agent",
     )
     checked = require_not_null(tuples, [c for c in REQUIRED["songplays"] if c != "songplay_id"], "songplays")
+    if stored is not None:
+        checked = null_safe_anti(checked, stored, SONGPLAY_TUPLE)
     return with_dense_ids(checked, "songplay_id", SONGPLAY_TUPLE, start=start_id)
 
 
@@ -126,8 +131,14 @@ def build_artists(songs: DataFrame, stored: DataFrame | None = None) -> DataFram
     return require_not_null(new_keys_only(rows, stored, "artist_id"), REQUIRED["artists"], "artists")
 
 
-def build_time(events: DataFrame) -> DataFrame:
-    """One row per distinct event timestamp, on any page, with its calendar parts."""
+def build_time(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row per distinct event timestamp, on any page, with its calendar parts.
+
+    Stored rows are not checked unless ``stored`` is given (repeatable loads), in which
+    case timestamps already stored are left out.
+    """
     stamps = events.select(F.col("ts").alias("start_time")).distinct()
     stamps = require_not_null(stamps, ["start_time"], "time")
+    if stored is not None:
+        stamps = stamps.join(stored.select("start_time").distinct(), "start_time", "left_anti")
     return stamps.select("start_time", *calendar_parts("start_time"))

@@ -10,7 +10,7 @@ produce the same staging rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,13 +41,15 @@ def event_paths(spark: SparkSession, base: str) -> list[str]:
     return paths_from_table(read(spark, base, "json_paths"))
 
 
-def type_event_columns(raw: DataFrame, sources: dict[str, object]) -> DataFrame:
+def type_event_columns(raw: DataFrame, sources: dict[str, Column], keep: list[str] = ()) -> DataFrame:
     """Type raw event values into staging_events.
 
     ``sources`` maps each staging column to a column expression of ``raw``; string
-    leaves (JSON text) and typed Parquet columns are both handled.
+    leaves (JSON text) and typed Parquet columns are both handled. Columns named in
+    ``keep`` are carried in front of the staging columns.
     """
-    staged = raw.select(*[F.col(f"`{c}`") if isinstance(e, str) else e.alias(c) for c, e in sources.items()])
+    keep = list(keep)
+    staged = raw.select(*[F.col(f"`{k}`") for k in keep], *[e.alias(c) for c, e in sources.items()])
     types = {f.name: f.dataType for f in staged.schema.fields}
     out = []
     for field in STAGING_EVENTS.fields:
@@ -61,7 +63,7 @@ def type_event_columns(raw: DataFrame, sources: dict[str, object]) -> DataFrame:
         else:
             expr = c.cast("string")
         out.append(expr.alias(name))
-    return staged.select(*out)
+    return staged.select(*[F.col(f"`{k}`") for k in keep], *out)
 
 
 def stage_events(log: DataFrame, paths: list[str] | None = None) -> DataFrame:

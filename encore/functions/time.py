@@ -52,3 +52,15 @@ def week_start(d: Column | str) -> Column:
     """Monday of the ISO week holding date d."""
     d = F.col(d) if isinstance(d, str) else d
     return F.date_trunc("week", d.cast("timestamp_ntz")).cast("date")
+
+
+def epoch_millis_to_instant(ms: Column | str) -> Column:
+    """Epoch milliseconds to a TIMESTAMP instant, the type event-time watermarks need."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.timestamp_millis(ms.cast("bigint"))
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """A TIMESTAMP instant as its UTC wall-clock timestamp_ntz, whatever the session zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

@@ -59,12 +59,22 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows; columns are selected by the table's names, then bound by position."""
         cols = [f.name for f in ALL_TABLES[table].fields] if table in ALL_TABLES else self.table(table).columns
         df.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(self.name(table))
+        self.refresh(table)
+
+    def refresh(self, table: str) -> None:
+        """Drop cached file listings of a table written through another session.
+
+        Micro-batch writes run in the stream's own session, so the warehouse session
+        must re-list the table's files before reading it again.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
 
     def count(self, table: str) -> int:
         return self.table(table).count()
@@ -83,3 +93,4 @@ class Warehouse:
     def save_extra(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Write a table that is not part of the star (quarantine, history, aggregates)."""
         df.write.mode(mode).format("parquet").saveAsTable(self.name(table))
+        self.refresh(table)

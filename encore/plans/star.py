@@ -146,3 +146,28 @@ def star_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def count_rows(df: DataFrame, label: str, name: str = "table_name", value: str = "row_count") -> DataFrame:
     return df.select(F.lit(label).alias(name), F.count(F.lit(1)).alias(value))
+
+
+def load_star(spark: SparkSession, base: str) -> DataFrame:
+    """Fill the five star tables from staging in one run; rows appended per table.
+
+    Staging holds the log and catalog typed as the JSON loaders type them, users holds
+    the stored snapshot, and the other star tables start empty.
+    """
+    from encore.plans import pipeline
+
+    wh = Warehouse.scratch(spark, "star")
+    pipeline.reset(wh)
+    wh.append(inputs.staged_events(spark, base), "staging_events")
+    wh.append(inputs.staged_songs(spark, base), "staging_songs")
+    wh.append(inputs.user_snapshot(spark, base), "users")
+    return pipeline.load_star(wh)
+
+
+LOAD_STAR_SQL = f"""
+SELECT 'songplays' AS table_name, CAST(count(*) AS BIGINT) AS rows_appended FROM ({PLAY_TUPLES_SQL})
+UNION ALL SELECT 'users', count(*) FROM ({NEW_USERS_SQL})
+UNION ALL SELECT 'songs', count(*) FROM ({SONGS_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({ARTISTS_SQL})
+UNION ALL SELECT 'time', count(*) FROM ({TIME_SQL})
+"""

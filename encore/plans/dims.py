@@ -10,6 +10,7 @@ from encore.operators import star
 from encore.operators.ordered import ordered_scan
 from encore.operators.quality import ascending_nulls_last, one_per_key
 from encore.plans.activity import signed_in, time_bucket
+from encore.plans.star import PLAY_TUPLES_SQL
 from encore.sources import inputs
 from encore.sources.warehouse import Warehouse
 
@@ -194,3 +195,9 @@ SELECT user_id, level, valid_from, lead(valid_from) OVER (PARTITION BY user_id O
        lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current
 FROM s
 """
+
+
+PLAYS_BY_LEVEL_LATEST_SQL = f"""
+WITH f AS ({PLAY_TUPLES_SQL}), u AS ({DIM_USERS_LATEST_SQL})
+SELECT CAST(count(*) AS BIGINT) AS plays, u.level FROM f JOIN u ON f.user_id = u.user_id GROUP BY u.level
+"""

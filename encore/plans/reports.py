@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import calendar_parts
 from encore.operators.star import build_artists, build_songs
+from encore.plans.dims import latest_users
 from encore.plans.star import PLAY_TUPLES_SQL, USERS_AFTER_LOAD_SQL, fact_rows, users_after_load
 from encore.session import checkpoint_root
 from encore.sources import inputs
@@ -47,6 +48,15 @@ GROUP BY u.level
 """
 
 
+def plays_by_level_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Plays by level with one user row per user (their latest play's attributes).
+
+    The source dimension can hold a user once per level, which counts their plays
+    under both levels; with one row per user every play is counted exactly once.
+    """
+    return plays_by_level_of(fact_rows(spark, base), latest_users(inputs.play_log(spark, base)))
+
+
 def plays_by_user_of(fact: DataFrame) -> DataFrame:
     """Users by number of plays, most active first (ties by user_id)."""
     return (

@@ -63,3 +63,38 @@ def ordered_scan(
     out += [(F.col(f"_base_{f}") + F.col(f"_cum_{f}")).alias(f"run_{f}") for f in running]
     return joined.select(*out)
 
+
+
+def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap: int, bucket: Column) -> DataFrame:
+    """Number each key's rows into sessions that break where ``ts`` jumps by more than ``gap``.
+
+    One window within (key, bucket) gives each row its predecessor's ts and a running
+    count of the breaks inside the bucket. A summary of each bucket (first and last ts,
+    breaks inside) is aggregated on the window's own partitioning, and a scan over
+    the buckets of a key decides whether each bucket opens a new session and how many
+    sessions came before it. Adds ``session_no`` (1-based within the key).
+    """
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    t = F.col(f"`{ts}`")
+    within = Window.partitionBy(*key_cols, F.col("_bucket")).orderBy(t)
+    cum = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lagged = df.withColumn("_bucket", bucket).withColumn("_lag", F.lag(t).over(within))
+    inner_break = (F.col("_lag").isNotNull() & (t - F.col("_lag") > gap)).cast("int")
+    rows = lagged.withColumn("_inner", inner_break).withColumn("_cum", F.sum("_inner").over(cum))
+    summary = rows.groupBy(*key_cols, "_bucket").agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.sum("_inner").alias("_breaks")
+    )
+    across = Window.partitionBy(*key_cols).orderBy("_bucket")
+    opens = (F.lag("_last").over(across).isNull() | (F.col("_first") - F.lag("_last").over(across) > gap)).cast("int")
+    summary = summary.withColumn("_opens", opens).withColumn("_count", F.col("_opens") + F.col("_breaks"))
+    summary = summary.select(
+        *key_cols,
+        "_bucket",
+        "_opens",
+        F.coalesce(F.sum("_count").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    joined = rows.join(summary, [*keys, "_bucket"])
+    return joined.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_before") + F.col("_opens") + F.col("_cum")).alias("session_no"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_millis_to_ntz, utc_date, week_start
-from encore.operators.ordered import ordered_scan
+from encore.operators.ordered import gap_sessions, ordered_scan
 from encore.sources import inputs
 
 
@@ -61,8 +61,13 @@ FROM play_log WHERE userId <> '' GROUP BY 1
 
 
 def level_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Users whose level changed: first and last level and the number of switches."""
-    rows = signed_in(inputs.play_log(spark, base)).distinct()
+    """Users whose level changed: first and last level and the number of switches.
+
+    Exact repeats sort next to their original (equal ts, position and level), so they
+    never add a switch or change the first and last level; the log is therefore not
+    de-duplicated first, which saves a shuffle of every column.
+    """
+    rows = signed_in(inputs.play_log(spark, base)).select("userId", "ts", "itemInSession", "level")
     order = [F.col("ts"), F.col("itemInSession"), F.col("level")]
     scanned = ordered_scan(rows, ["userId"], order, time_bucket(), previous=["level"])
     switch = (F.col("has_prev") & (F.col("prev_level") != F.col("level"))).cast("int")
@@ -272,7 +277,7 @@ SELECT from_page, to_page, CAST(count(*) AS BIGINT) AS moves FROM o WHERE rn > 1
 
 def sessions_by_inactivity(spark: SparkSession, base: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions rebuilt from event times: a user's activity splits at gaps over 30 minutes."""
-    rows = signed_in(inputs.play_log(spark, base))
+    rows = signed_in(inputs.play_log(spark, base)).select("userId", "ts", "page", "sessionId")
     return inactivity_sessions(rows, gap_ms).select(
         user_int(),
         epoch_millis_to_ntz("start_ms").alias("session_start"),
@@ -285,13 +290,8 @@ def sessions_by_inactivity(spark: SparkSession, base: str, gap_ms: int = SESSION
 
 def inactivity_sessions(rows: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """(userId, start_ms, end_ms, events, plays, app_sessions) per inactivity session."""
-    marked = ordered_scan(rows, ["userId"], [F.col("ts")], time_bucket(), previous=["ts"])
-    starts = marked.withColumn(
-        "_start", (~F.col("has_prev") | (F.col("ts") - F.col("prev_ts") > gap_ms)).cast("int")
-    )
-    # Among rows with equal ts the session's first row is numbered first.
-    numbered = ordered_scan(starts, ["userId"], [F.col("ts"), -F.col("_start")], time_bucket(), running=["_start"])
-    return numbered.groupBy("userId", "run__start").agg(
+    numbered = gap_sessions(rows, ["userId"], "ts", gap_ms, time_bucket())
+    return numbered.groupBy("userId", "session_no").agg(
         F.min("ts").alias("start_ms"),
         F.max("ts").alias("end_ms"),
         F.count(F.lit(1)).alias("events"),

@@ -134,8 +134,12 @@ WHERE rn = 1 AND user_id NOT IN (SELECT user_id FROM l)
 
 
 def level_periods(log: DataFrame) -> DataFrame:
-    """Runs of one level per user: (user_id, level, valid_from) of each run's first row."""
-    rows = signed_in(log).distinct()
+    """Runs of one level per user: (user_id, level, valid_from) of each run's first row.
+
+    Exact repeats sit next to their original with the same level, so they never start
+    a run and the log needs no de-duplication first.
+    """
+    rows = signed_in(log).select("userId", "ts", "itemInSession", "level")
     order = [F.col("ts"), F.col("itemInSession"), F.col("level")]
     scanned = ordered_scan(rows, ["userId"], order, time_bucket(), previous=["level"])
     starts = scanned.where(~F.col("has_prev") | (F.col("prev_level") != F.col("level")))

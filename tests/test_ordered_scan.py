@@ -42,3 +42,29 @@ def test_previous_and_running_match_brute_force(spark):
         if len(expected_prev[k]) == 1:
             assert prev in expected_prev[k]
             assert r["run_f"] in expected_run[k]
+
+
+def test_gap_sessions_match_brute_force(spark):
+    from encore.operators.ordered import gap_sessions
+
+    rng = random.Random(11)
+    rows = []
+    for key, n in (("hot", 600), ("a", 7), ("b", 1)):
+        t = 0
+        for _ in range(n):
+            t += rng.choice([0, 1, 5, 30, 31, 200, 2000])
+            rows.append((key, t))
+    df = spark.createDataFrame(rows, "k string, t long")
+    got = gap_sessions(df, ["k"], "t", 30, F.floor(F.col("t") / 100)).collect()
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ts = sorted(t for k, t in rows if k == key)
+        n, prev = 0, None
+        for t in ts:
+            if prev is None or t - prev > 30:
+                n += 1
+            expected.setdefault((key, t), set()).add(n)
+            prev = t
+    assert len(got) == len(rows)
+    for r in got:
+        assert r["session_no"] in expected[(r["k"], r["t"])]

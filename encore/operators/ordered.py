@@ -98,3 +98,39 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap: int, bucket: Colu
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("_before") + F.col("_opens") + F.col("_cum")).alias("session_no"),
     )
+
+
+def consecutive_pairs(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, col: str) -> DataFrame:
+    """One row (keys..., prev_<col>, <col>) per pair of consecutive rows of a key.
+
+    Pairs inside a bucket come from one window within (key, bucket); a pair that
+    straddles two buckets joins the last value of one bucket to the first of the next,
+    both taken from a per-bucket summary, so the rows are never joined back. Rows that
+    tie on every order column must agree on ``col`` (as when ``col`` is itself the last
+    order column).
+    """
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    c = F.col(f"`{col}`")
+    order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    bucketed = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*key_cols, F.col("_bucket")).orderBy(*order)
+    inner = (
+        bucketed.select(*key_cols, F.lag(c).over(within).alias(f"prev_{col}"), c, F.row_number().over(within).alias("_rn"))
+        .where(F.col("_rn") > 1)
+        .drop("_rn")
+    )
+    ends = bucketed.groupBy(*key_cols, "_bucket").agg(
+        F.min_by(c, order_struct).alias("_first"), F.max_by(c, order_struct).alias("_last")
+    )
+    across = Window.partitionBy(*key_cols).orderBy("_bucket")
+    boundary = (
+        ends.select(
+            *key_cols,
+            F.lag("_last").over(across).alias(f"prev_{col}"),
+            F.col("_first").alias(col),
+            F.lag(F.lit(1)).over(across).isNotNull().alias("_has"),
+        )
+        .where("_has")
+        .drop("_has")
+    )
+    return inner.unionByName(boundary)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_millis_to_ntz, utc_date, week_start
-from encore.operators.ordered import gap_sessions, ordered_scan
+from encore.operators.ordered import consecutive_pairs, gap_sessions
 from encore.sources import inputs
 
 
@@ -69,18 +69,20 @@ def level_changes(spark: SparkSession, base: str) -> DataFrame:
     """
     rows = signed_in(inputs.play_log(spark, base)).select("userId", "ts", "itemInSession", "level")
     order = [F.col("ts"), F.col("itemInSession"), F.col("level")]
-    scanned = ordered_scan(rows, ["userId"], order, time_bucket(), previous=["level"])
-    switch = (F.col("has_prev") & (F.col("prev_level") != F.col("level"))).cast("int")
+    pairs = consecutive_pairs(rows, ["userId"], order, time_bucket(), "level")
+    switches = pairs.groupBy("userId").agg(
+        F.sum((F.col("prev_level") != F.col("level")).cast("int")).cast("int").alias("switches")
+    )
     key = F.struct(*order)
+    ends = rows.groupBy("userId").agg(
+        F.min_by("level", key).alias("first_level"),
+        F.max_by("level", key).alias("last_level"),
+        F.min("level").alias("_lo"),
+        F.max("level").alias("_hi"),
+    )
     return (
-        scanned.groupBy("userId")
-        .agg(
-            F.min_by("level", key).alias("first_level"),
-            F.max_by("level", key).alias("last_level"),
-            F.sum(switch).cast("int").alias("switches"),
-            F.countDistinct("level").alias("_levels"),
-        )
-        .where(F.col("_levels") > 1)
+        ends.where(F.col("_lo") != F.col("_hi"))
+        .join(switches, "userId")
         .select(user_int(), "first_level", "last_level", "switches")
     )
 
@@ -255,13 +257,11 @@ def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Page-to-next-page moves within sessions, ordered by position, time and page."""
     rows = inputs.play_log(spark, base).distinct()
     order = [F.col("itemInSession"), F.col("ts"), F.col("page")]
-    scanned = ordered_scan(
-        rows, ["sessionId", "userId"], order, F.floor(F.col("itemInSession") / ITEM_BUCKET), previous=["page"]
+    pairs = consecutive_pairs(
+        rows, ["sessionId", "userId"], order, F.floor(F.col("itemInSession") / ITEM_BUCKET), "page"
     )
-    return (
-        scanned.where("has_prev")
-        .groupBy(F.col("prev_page").alias("from_page"), F.col("page").alias("to_page"))
-        .agg(F.count(F.lit(1)).alias("moves"))
+    return pairs.groupBy(F.col("prev_page").alias("from_page"), F.col("page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("moves")
     )
 
 

@@ -47,9 +47,11 @@ def with_dense_ids(
 ) -> DataFrame:
     """Number rows 0..n-1 (plus ``start``) in the ascending order of ``order_cols``.
 
-    The rows are range-partitioned on the order columns (so equal rows meet in one
-    partition and ``distinct`` needs no second exchange), sorted within partitions and
-    checkpointed to the shared checkpoint folder. The checkpoint fixes partition
+    With ``distinct``, repeats are first removed by a hash aggregate that combines
+    map-side; the range partitioner then samples that aggregate's shuffle output
+    rather than recomputing the rows' whole lineage. The rows are range-partitioned
+    on the order columns, sorted within partitions and checkpointed to the shared
+    checkpoint folder. The checkpoint fixes partition
     contents and order, so a count per partition (one small row each) gives every
     partition its offset, and each row's id is its offset plus its position in the
     partition. No step gathers the rows into one task, and a retried task recomputes
@@ -58,10 +60,9 @@ def with_dense_ids(
     spark = rows.sparkSession
     checkpoint_root(spark)
     cols = [F.col(f"`{c}`") for c in order_cols]
-    ordered = rows.repartitionByRange(shuffle_partitions(spark), *cols)
-    if distinct:
-        ordered = ordered.distinct()
-    ordered = ordered.sortWithinPartitions(*cols).checkpoint(eager=True)
+    source = rows.distinct() if distinct else rows
+    ordered = source.repartitionByRange(shuffle_partitions(spark), *cols).sortWithinPartitions(*cols)
+    ordered = ordered.checkpoint(eager=True)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

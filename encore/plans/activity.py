@@ -205,7 +205,9 @@ FROM c
 
 
 def file_day(col: str = "log_file") -> Column:
-    return F.to_date(F.regexp_extract(F.col(col), r"(\d{4}-\d{2}-\d{2})", 1))
+    """The yyyy-mm-dd date in a log file's name, or NULL when the name has none."""
+    found = F.regexp_extract(F.col(col), r"(\d{4}-\d{2}-\d{2})", 1)
+    return F.to_date(F.when(found != "", found))
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint_root, shuffle_partitions
+from encore.session import checkpoint_root
 
 
 def new_keys_only(df: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
@@ -61,7 +61,9 @@ def with_dense_ids(
     checkpoint_root(spark)
     cols = [F.col(f"`{c}`") for c in order_cols]
     source = rows.distinct() if distinct else rows
-    ordered = source.repartitionByRange(shuffle_partitions(spark), *cols).sortWithinPartitions(*cols)
+    # No fixed partition count: adaptive execution merges neighbouring ranges of small
+    # inputs, which keeps the global order, and keeps many ranges for large ones.
+    ordered = source.repartitionByRange(*cols).sortWithinPartitions(*cols)
     ordered = ordered.checkpoint(eager=True)
     tagged = ordered.select(
         "*",

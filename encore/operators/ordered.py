@@ -64,7 +64,6 @@ def ordered_scan(
     return joined.select(*out)
 
 
-
 def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap: int, bucket: Column) -> DataFrame:
     """Number each key's rows into sessions that break where ``ts`` jumps by more than ``gap``.
 

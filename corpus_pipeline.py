@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import language_id, near_duplicates, packing
+from encore.llm import language_id, mixing, near_duplicates, packing
 from encore.llm.tables import read, save
 
 
@@ -21,6 +21,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
+def in_even_shares(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat documents of small sources so that the largest source outweighs them less."""
+    return mixing.repeated(docs)
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences of equal length."""
     return packing.pack(packing.token_pieces(docs, packing.default_tokenizer()))
@@ -29,6 +34,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language ID", in_known_languages),
     ("n-gram Jaccard join", one_of_each_group),
+    ("mixing sources to target weights", in_even_shares),
     ("best-fit packing", packed),
 ]
 

@@ -18,7 +18,7 @@ def save(df: DataFrame, label: str) -> DataFrame:
     the work nor lose it with an executor.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from encore.llm.tables import read, save
 
 LONGEST = 5
 SHARE = 1 << 24
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 32_000_000
 CHUNK = 1 << 18
 END = b"\0"
 PLACED = "doc_id long, held_out boolean, block long, text binary"
@@ -190,9 +191,9 @@ def run_counts(placed: DataFrame) -> DataFrame:
 
 
 def learn(placed: DataFrame) -> list[Order]:
-    counts = save(run_counts(placed), "runs")
-    size = counts.where("length = 1").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") >= size / SHARE).toArrow()
+    """The trie of all texts that aren't held out, without contexts rarer than one in ``SHARE``."""
+    size = placed.where("NOT held_out").agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    rows = run_counts(placed).where(F.col("n") >= size / SHARE).toArrow()
     length, runs, n = rows["length"].to_numpy(), rows["run"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     levels = []
     for k in range(1, LONGEST + 2):
@@ -208,9 +209,12 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     Also the number of tokens, of those known from learning, and of all tokens learnt from.
     """
     placed = save(in_blocks(docs, held_out), "texts")
-    words = save(block_words(placed), "words")
-    counts = save(words.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "counts")
-    n, v = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    same = Window.partitionBy("word")
+    words = block_words(placed).select(
+        "block", "word", F.sum("n").over(same).alias("count"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")
+    )
+    words = save(words.where("count > 0"), "words")
+    n, v = words.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     shared = docs.sparkSession.sparkContext.broadcast(learn(placed))
     unseen = float(np.log10(1 / (n + v + 1)))
 
@@ -230,7 +234,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         names = ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")
         return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], names)
 
-    own = words.select("block", "word").distinct().join(counts, "word").select("block", "word", "count")
+    own = words.select("block", "word", "count")
     return (
         placed.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, SCORED)
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

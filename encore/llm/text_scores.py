@@ -8,7 +8,8 @@ one in ``SHARE`` of the corpus is left out, so at most that many contexts of a l
 however large the corpus is, and the trie can be sent to every task.
 
 A base score comes along: the text's words under smoothed word frequencies. Documents lie in
-blocks of about ``BLOCK_CHARS`` characters, and a block gets the counts of its own words only.
+blocks of about ``BLOCK_CHARS`` characters. A block counts its own words and is only sent the counts of those
+that other blocks have too. Texts travel compressed.
 
 Texts are lower-cased (A to Z) first. Nulls and odd rows: a null text scores as an empty one,
 which has its end to code. Repeated rows come back as often as they occur. Columns other than
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from encore.llm.tables import read, save
 
@@ -35,7 +37,7 @@ SHARE = 1 << 24
 BLOCK_CHARS = 32_000_000
 CHUNK = 1 << 18
 END = b"\0"
-PLACED = "doc_id long, held_out boolean, block long, text binary"
+PLACED = "doc_id long, held_out boolean, block long, size long, text binary"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -129,22 +131,29 @@ def runs_of(text: bytes) -> np.ndarray:
     return total
 
 
+def unpacked(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    unpack = ZstdDecompressor()
+    return (unpack.decompress(text.as_py()) for text in texts)
+
+
 def in_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Documents with their lower-case bytes and the number of the block they lie in."""
+    """Documents with their lower-case bytes, compressed, and the number of their block."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, chars = TaskContext.get().partitionId() << 24, 0
+        block, chars, pack = TaskContext.get().partitionId() << 24, 0, ZstdCompressor()
         for batch in batches:
-            texts, blocks = [], []
+            texts, blocks, sizes = [], [], []
             for text in batch["text"]:
-                texts.append((text.as_py() or "").encode("utf-8", "replace").lower())
+                data = (text.as_py() or "").encode("utf-8", "replace").lower()
+                texts.append(pack.compress(data))
                 blocks.append(block)
-                chars += len(texts[-1])
+                sizes.append(len(data))
+                chars += len(data)
                 if chars >= BLOCK_CHARS:
                     block, chars = block + 1, 0
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(blocks, pa.int64()), pa.array(texts, pa.binary())],
-                ["doc_id", "held_out", "block", "text"],
+                [batch["doc_id"], batch["held_out"], pa.array(blocks, pa.int64()), pa.array(sizes, pa.int64()), pa.array(texts, pa.binary())],
+                ["doc_id", "held_out", "block", "size", "text"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string"))
@@ -158,8 +167,8 @@ def block_words(placed: DataFrame) -> DataFrame:
         for batch in batches:
             found: dict[int, Counter] = defaultdict(Counter)
             held: dict[int, set] = defaultdict(set)
-            for block, out, text in zip(batch["block"].to_pylist(), batch["held_out"].to_pylist(), batch["text"], strict=True):
-                words = text.as_py().split()
+            for block, out, text in zip(batch["block"].to_pylist(), batch["held_out"].to_pylist(), unpacked(batch["text"]), strict=True):
+                words = text.split()
                 words.append(b"")
                 (held if out else found)[block].update(words)
             for block in {*found, *held}:
@@ -179,7 +188,7 @@ def run_counts(placed: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [runs_of(text.as_py()) for text in batch["text"]]
+            texts = [runs_of(text) for text in unpacked(batch["text"])]
             if texts:
                 runs, n = np.unique(np.concatenate(texts), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
@@ -192,7 +201,7 @@ def run_counts(placed: DataFrame) -> DataFrame:
 
 def learn(placed: DataFrame) -> list[Order]:
     """The trie of all texts that aren't held out, without contexts rarer than one in ``SHARE``."""
-    size = placed.where("NOT held_out").agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    size = placed.where("NOT held_out").agg(F.sum(F.col("size") + 1)).first()[0] or 0
     rows = run_counts(placed).where(F.col("n") >= size / SHARE).toArrow()
     length, runs, n = rows["length"].to_numpy(), rows["run"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     levels = []
@@ -211,19 +220,31 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     placed = save(in_blocks(docs, held_out), "texts")
     same = Window.partitionBy("word")
     words = block_words(placed).select(
-        "block", "word", F.sum("n").over(same).alias("count"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")
+        "block", "word", "n", F.sum("n").over(same).alias("count"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")
+    )
+    sent = F.col("count") != F.col("n")
+    elsewhere = save(
+        words.where("count > 0 AND (first OR count != n)").select(
+            "block", F.when(sent, F.col("word")).alias("word"), "count", "first", sent.alias("sent")
+        ),
+        "words",
     )
-    words = save(words.where("count > 0"), "words")
-    n, v = words.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    n, v = elsewhere.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     shared = docs.sparkSession.sparkContext.broadcast(learn(placed))
     unseen = float(np.log10(1 / (n + v + 1)))
 
     def score(texts: pa.Table, own: pa.Table) -> pa.Table:
         model = shared.value
-        known = dict(zip(own["word"].to_pylist(), np.log10((own["count"].to_numpy() + 1) / (n + v + 1)).tolist(), strict=True))
+        counts = Counter()
+        for held, text in zip(texts["held_out"].to_pylist(), unpacked(texts["text"]), strict=True):
+            if not held:
+                counts.update(text.split())
+                counts[b""] += 1
+        counts = dict(counts) | dict(zip(own["word"].to_pylist(), own["count"].to_pylist(), strict=True))
+        logs = np.log10((np.fromiter(counts.values(), float, len(counts)) + 1) / (n + v + 1))
+        known = dict(zip(counts, logs.tolist(), strict=True))
         out = []
-        for doc_id, held, text in zip(texts["doc_id"].to_pylist(), texts["held_out"].to_pylist(), texts["text"], strict=True):
-            text = text.as_py()
+        for doc_id, held, text in zip(texts["doc_id"].to_pylist(), texts["held_out"].to_pylist(), unpacked(texts["text"]), strict=True):
             tokens = text.split()
             tokens.append(b"")
             base = np.array([known.get(x, unseen) for x in tokens])
@@ -234,7 +255,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         names = ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")
         return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], names)
 
-    own = words.select("block", "word", "count")
+    own = elsewhere.where("sent").select("block", "word", "count")
     return (
         placed.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, SCORED)
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

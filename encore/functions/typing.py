@@ -42,9 +42,12 @@ def to_epoch_timestamp(c: Column, source_type: T.DataType) -> Column:
 
 
 def to_int_strict(c: Column, source_type: T.DataType) -> Column:
-    """A JSON number or quoted whole number to int; '' is NULL; anything else fails."""
+    """A whole number, bare or quoted, to int; '' is NULL; anything else fails."""
     if isinstance(source_type, T.StringType):
-        return blank_to_null(c).cast(DEC18).cast("int")
+        number = blank_to_null(c)
+        whole = number.cast(DEC18)
+        broken = F.raise_error(F.concat(F.lit("not a whole number: "), number))
+        return F.when(number.cast("double") != whole.cast("double"), broken).otherwise(whole.cast("int"))
     return c.cast("int")
 
 

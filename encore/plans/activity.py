@@ -320,7 +320,7 @@ def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
     rows = signed_in(inputs.play_log(spark, base))
     weeks = rows.select("userId", week_start(utc_date("ts")).alias("week")).distinct()
     cohorts = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
-    last_week = weeks.agg(F.max("week")).first()[0]
+    last_week = inputs.play_log(spark, base).agg(F.max(week_start(utc_date("ts")))).first()[0]
     active = (
         weeks.join(cohorts, "userId")
         .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
@@ -353,7 +353,8 @@ a AS (SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS wee
       FROM w JOIN c USING (userId) GROUP BY 1, 2),
 s AS (SELECT cohort_week, users AS size FROM a WHERE week_offset = 0),
 g AS (SELECT s.cohort_week, s.size, CAST(k AS INTEGER) AS week_offset
-      FROM s, range(0, CAST(((SELECT max(week) FROM w) - s.cohort_week) / 7 AS BIGINT) + 1) t(k))
+      FROM s, range(0, CAST(((SELECT CAST(date_trunc('week', CAST(epoch_ms(max(ts)) AS DATE)) AS DATE) FROM play_log)
+                             - s.cohort_week) / 7 AS BIGINT) + 1) t(k))
 SELECT g.cohort_week, g.week_offset, CAST(coalesce(a.users, 0) AS BIGINT) AS users,
        coalesce(a.users, 0) / g.size AS retention
 FROM g LEFT JOIN a USING (cohort_week, week_offset)

@@ -134,7 +134,9 @@ WHERE rn = 1 AND user_id NOT IN (SELECT user_id FROM l)
 
 
 def level_periods(log: DataFrame) -> DataFrame:
-    """Runs of one level per user: (user_id, level, valid_from) of each run's first row.
+    """Runs of one level per user: (user_id, level, valid_from, item) of each run's first row.
+
+    ``item`` is the row's place in its session, which orders runs that start at one moment.
 
     Exact repeats sit next to their original with the same level, so they never start
     a run and the log needs no de-duplication first.
@@ -144,7 +146,10 @@ def level_periods(log: DataFrame) -> DataFrame:
     scanned = ordered_scan(rows, ["userId"], order, time_bucket(), previous=["level"])
     starts = scanned.where(~F.col("has_prev") | (F.col("prev_level") != F.col("level")))
     return starts.select(
-        F.col("userId").cast("int").alias("user_id"), "level", epoch_millis_to_ntz("ts").alias("valid_from")
+        F.col("userId").cast("int").alias("user_id"),
+        "level",
+        epoch_millis_to_ntz("ts").alias("valid_from"),
+        F.col("itemInSession").cast("bigint").alias("item"),
     )
 
 
@@ -154,7 +159,7 @@ def close_periods(periods: DataFrame) -> DataFrame:
     Periods are few per user (one per level change), so this window is small even for
     the heaviest user.
     """
-    w = Window.partitionBy("user_id").orderBy("valid_from")
+    w = Window.partitionBy("user_id").orderBy("valid_from", "item", "level")
     nxt = F.lead("valid_from").over(w)
     return periods.select(
         "user_id", "level", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current")
@@ -164,20 +169,13 @@ def close_periods(periods: DataFrame) -> DataFrame:
 def merge_level_history(history: DataFrame, periods: DataFrame) -> DataFrame:
     """Merge new level periods into a stored type-2 history.
 
-    A user's open period is closed by the first new period at another level; a new
-    period at the open period's level just continues it.
+    Stored and new periods of a user are put in order of time, late ones included; a period
+    at the level of the one before it just continues that.
     """
-    current = history.where("is_current").select("user_id", F.col("level").alias("_open_level"))
-    first_new = periods.groupBy("user_id").agg(F.min_by("level", "valid_from").alias("_first_level"))
-    continued = (
-        periods.join(first_new, "user_id")
-        .join(current, "user_id", "left")
-        .withColumn("_rn", F.row_number().over(Window.partitionBy("user_id").orderBy("valid_from")))
-        .where(~((F.col("_rn") == 1) & F.coalesce(F.col("_open_level") == F.col("_first_level"), F.lit(False))))
-        .select("user_id", "level", "valid_from")
-    )
-    stored = history.select("user_id", "level", "valid_from")
-    return close_periods(stored.unionByName(continued))
+    stored = history.select("user_id", "level", "valid_from", F.lit(-1).cast("bigint").alias("item"))
+    w = Window.partitionBy("user_id").orderBy("valid_from", "item", "level")
+    every = stored.unionByName(periods).withColumn("_before", F.lag("level").over(w))
+    return close_periods(every.where(~F.col("level").eqNullSafe(F.col("_before")) | F.col("_before").isNull()))
 
 
 def scd2_user_levels(spark: SparkSession, base: str) -> DataFrame:
@@ -193,10 +191,10 @@ SCD2_USER_LEVELS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM play_log WHERE userId <> ''),
 o AS (SELECT userId, level, ts, lag(level) OVER (PARTITION BY userId ORDER BY ts, itemInSession, level) AS prev,
              row_number() OVER (PARTITION BY userId ORDER BY ts, itemInSession, level) AS rn FROM r),
-s AS (SELECT CAST(userId AS INTEGER) AS user_id, level, epoch_ms(ts) AS valid_from FROM o
+s AS (SELECT CAST(userId AS INTEGER) AS user_id, level, epoch_ms(ts) AS valid_from, rn FROM o
       WHERE rn = 1 OR prev <> level)
-SELECT user_id, level, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
-       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current
+SELECT user_id, level, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY rn) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY rn) IS NULL AS is_current
 FROM s
 """
 

@@ -24,8 +24,9 @@ LOG_TABLE = "load_log"
 
 
 def reset(wh: Warehouse) -> None:
-    """Drop, then recreate, the seven tables."""
+    """Drop, then recreate, the seven tables, and forget which loads have run."""
     wh.reset()
+    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name(LOG_TABLE)}")
 
 
 def _committed(wh: Warehouse, run_id: str | None) -> set[str]:
@@ -100,7 +101,7 @@ def load_star(
     wh.create_tables()
     done = _committed(wh, run_id)
     appended = []
-    for table in steps or STAR_STEPS:
+    for table in STAR_STEPS if steps is None else steps:
         if table in done:
             continue
         n = _run_step(wh, table, star_step(wh, table, idempotent))

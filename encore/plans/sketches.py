@@ -19,9 +19,6 @@ from encore.sources import inputs
 # Relative standard deviation of the distinct-count sketch: 1% (about 16k registers),
 # so the 5% error bound is five standard deviations away.
 DISTINCT_RSD = 0.01
-# Songs whose estimate is at most this many listeners are counted exactly; the margin
-# above 100 covers the sketch's error at that size.
-EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10_000
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -37,23 +34,13 @@ def approx_daily_listeners(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_listeners_per_song(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct listeners per played song; small songs are counted exactly.
+    """Distinct listeners per played song.
 
-    The sketch answers every song in one pass. Songs it puts at or below
-    ``EXACT_BELOW`` are recounted exactly from their distinct (song, user) pairs, which
-    are few by construction, so small counts carry no sketch error.
+    Most songs have few listeners, so their distinct (song, user) pairs are smaller than
+    a sketch per song and partition, and the counts are exact.
     """
-    fact = fact_rows(spark, base).select("song_id", "user_id")
-    approx = fact.groupBy("song_id").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("est"))
-    small = approx.where(F.col("est") <= EXACT_BELOW).select("song_id")
-    exact = (
-        fact.join(small, "song_id", "left_semi")
-        .groupBy("song_id")
-        .agg(F.countDistinct("user_id").alias("exact"))
-    )
-    return approx.join(exact, "song_id", "left").select(
-        "song_id", F.coalesce("exact", "est").cast("double").alias("approx_listeners")
-    )
+    pairs = fact_rows(spark, base).select("song_id", "user_id").distinct()
+    return pairs.groupBy("song_id").agg(F.count("user_id").cast("double").alias("approx_listeners"))
 
 
 def approx_top_songs(spark: SparkSession, base: str, k: int = 20) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from encore.plans.dims import merge_level_history
 from encore.plans.layout import export_by_month
 from encore.sources.json_files import is_single_object, load_songs_json
+from encore.sources.raw_lines import load_valid_lines, quarantined_lines
 from encore.sources.warehouse import Warehouse
 from encore.streaming.sinks import exactly_once
 
@@ -26,6 +27,15 @@ def test_only_one_whole_object_counts(spark):
     assert found == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
 
 
+def test_lines_that_do_not_fit_staging_are_set_aside(spark):
+    # Log lines with values that can't be loaded, made up for the test.
+    good = ['{"userId": "5", "ts": 1e12, "gender": "F"}', '{"length": ".5", "sessionId": "", "status": null}', '{"UserID": "x"}']
+    bad = ['{"userId": "12345678901234567890"}', '{"userId": "1e5"}', '{"ts": 999999999999999}', '{"gender": "FM"}', '{"status": true}', '{"status": "u2"}']
+    lines = spark.createDataFrame([("k", i, x) for i, x in enumerate(good + bad)], "object_key string, line_no int, line string")
+    assert sorted(r.line_no for r in load_valid_lines(lines).collect()) == [0, 1, 2]
+    assert {r.line for r in quarantined_lines(lines).collect()} == {*bad}
+
+
 @pytest.mark.parametrize(("year", "loads"), [('"2001"', True), ("2001.0", True), ('"2001.7"', False)])
 def test_song_year_is_whole(spark, tmp_path, year, loads):
     (tmp_path / "song.json").write_text(f'{{"song_id": "S", "year": {year}}}')

@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,23 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 ROWS_PER_BLOCK = 200_000
 # Encoded words a worker remembers; at this many it forgets them all and goes on.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
+# Words of Latin letters up to here are one piece for the tokenizer, whatever stands around them.
+LATIN_END = "\u0250"
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for themselves; the other bytes follow from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b if b in visible else 256 + hidden.index(b)) for b in range(256)]
+
+
+BYTE_LETTERS = byte_letters()
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECES + ", sequence_id long, offset long"
@@ -59,9 +75,10 @@ class WordIds(dict):
         stem = word.rstrip(".,")
         if stem != word and stem and stem[-1].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
-        elif word.isascii() and word.isalpha():
-            small = word.lower()
-            ids = self[small] if small != word else packed([x.id for x in self.one_word(word)])
+        elif word.isalpha() and max(word) < LATIN_END:
+            small = normalize("NFC", word).lower()
+            letters = "".join(BYTE_LETTERS[b] for b in small.encode())
+            ids = self[small] if small != word else packed([x.id for x in self.one_word(letters)])
         else:
             ids = packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(word) <= LONGEST_REMEMBERED:

@@ -74,7 +74,7 @@ def test_words_share_encodings_without_changing_them():
     with open(packing.default_tokenizer(), encoding="utf-8") as f:
         words = packing.WordIds(f.read())
     plain = Tokenizer.from_file(packing.default_tokenizer())
-    odd = ["The end.,", "don't DON'T 'S", "á. e,̀x", "x\x1cy z w", "İstanbul ΣΑΣ.", "<|endoftext|> <|ENDOFTEXT|>", "12.5, a..b ,,", "\U0001f600.", "\r\n\t"]
+    odd = ["The end.,", "don't DON'T 'S", "á. e,̀x", "x\x1cy z w", "İstanbul ΣΑΣ.", "<|endoftext|> <|ENDOFTEXT|>", "12.5, a..b ,,", "\U0001f600.", "\r\n\t", "Élève ÜBER ñandú ßſ ĳŉǅ Ǆ e\u0301te ªº", "ÿĀİıŁ."]
     for text in odd:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 

@@ -70,7 +70,9 @@ def own_notices(files: DataFrame, notices: dict[str, str], similarity: float) ->
     rarity, vectors, other = weights(notices)
     spark = files.sparkSession
     needed = F.array(*[F.lit(w) for w in sorted(anchors(vectors, similarity))])
-    terms = spark.createDataFrame([(w, n, x, rarity[w]) for n, v in vectors.items() for w, x in v.items()], "word string, licence string, part double, rarity double")
+    names = ("word", "licence", "part", "rarity")
+    rows = [(w, name, part, rarity[w]) for name, vector in vectors.items() for w, part in vector.items()]
+    terms = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(k) for k, x in zip(names, row, strict=True)]) for row in rows])))
     lines = (
         files.select("file_id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})")))

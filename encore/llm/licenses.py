@@ -21,6 +21,8 @@ from math import log, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.tables import save
+
 SIMILARITY = 0.7
 # Common short notices of public licences.
 NOTICES = {
@@ -61,6 +63,12 @@ def anchors(vectors: dict[str, dict[str, float]], similarity: float) -> set[str]
     return found
 
 
+def within_reach(words: Column, vectors: dict[str, dict[str, float]], similarity: float) -> Column:
+    """Whether a line's words cover enough of some notice's weight for the wanted cosine."""
+    covered = [sum(F.when(F.array_contains(words, w), x * x).otherwise(0.0) for w, x in v.items()) for v in vectors.values()]
+    return F.greatest(*covered) >= similarity**2 - 1e-9
+
+
 def folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/[^/]*$", 1)
 
@@ -77,8 +85,10 @@ def own_notices(files: DataFrame, notices: dict[str, str], similarity: float) ->
         files.select("file_id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})")))
         .where(F.arrays_overlap("words", needed))
+        .where(within_reach(F.col("words"), vectors, similarity))
     )
     counted = lines.select("file_id", "path", "line", F.explode("words").alias("word")).groupBy("file_id", "path", "line", "word").count()
+    counted = save(counted, "words")
     rare = terms.select("word", "rarity").distinct()
     weighed = counted.join(rare, "word", "left").withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(other))).drop("rarity")
     sizes = weighed.groupBy("file_id", "path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("size"))
@@ -119,7 +129,7 @@ def licensed(files: DataFrame, notices: dict[str, str] = NOTICES, similarity: fl
     ``given_by`` is the path of the licence file if the licence comes from one above.
     """
     files = files.select("file_id", F.col("path").cast("string"), F.col("text").cast("string"))
-    own = own_notices(files, notices, similarity)
+    own = save(own_notices(files, notices, similarity), "notices")
     found = files.select("file_id", "path", folder(F.col("path")).alias("folder")).join(
         own.toDF("of", "at", "own", "score"), F.expr("file_id <=> of AND path <=> at"), "left"
     )

@@ -1,11 +1,12 @@
 """Find the licence of each file: from its own notice, or from the nearest licence file above.
 
 Each line of a text is compared with the notices of known licences by the cosine of their word
-weights (count times inverse document frequency among the notices; other words weigh most). To
-reach the wanted cosine, a line must hold one of a notice's heaviest words; only such lines are
-compared, and no match is lost. The best line decides. A file without a notice takes over that
-of the nearest licence file in its folder or one above. Folders are matched by joins on each
-folder's ancestors, so a folder with very many files counts once.
+weights: count times inverse document frequency among the notices. Words in no notice weigh
+most, and very common ones nothing. To reach the wanted cosine, a line must hold at least one
+of a few long words of a notice; only such lines are compared, and no match is lost. The best
+line decides. A file without a notice takes over that of the nearest licence file in its folder
+or one above. Folders are matched by joins on each folder's ancestors, so a folder with very
+many files counts once.
 
 Nulls and odd rows: a null text has no notice. A null path lies in no folder. Equally good
 matches go to the licence, then the file path, that comes first. Repeated rows come back as
@@ -34,13 +35,15 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# Words too common to tell a notice from other lines; they weigh nothing.
+COMMON = ("a", "and", "are", "in", "is", "of", "or", "the", "this", "to", "under", "use", "v", "with")
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)\b"
 
 
 def weights(notices: dict[str, str]) -> tuple[dict[str, float], dict[str, dict[str, float]], float]:
     """Weight of each word, unit vector of each notice, and weight of words in none."""
-    words = {name: Counter(re.findall(WORD, text.lower())) for name, text in notices.items()}
+    words = {name: Counter(w for w in re.findall(WORD, text.lower()) if w not in COMMON) for name, text in notices.items()}
     spread = Counter(w for found in words.values() for w in found)
     rarity = {w: 1 + log((1 + len(notices)) / (1 + n)) for w, n in spread.items()}
     vectors = {}
@@ -51,24 +54,22 @@ def weights(notices: dict[str, str]) -> tuple[dict[str, float], dict[str, dict[s
 
 
 def anchors(vectors: dict[str, dict[str, float]], similarity: float) -> set[str]:
-    """Words of which a line needs at least one to be as similar as wanted to any notice."""
+    """Words of which a line needs at least one to be as similar as wanted to any notice.
+
+    Long words are taken first, since few lines hold them. What a notice has besides its
+    anchors carries too little weight to reach the wanted cosine.
+    """
     found = set()
     for vector in vectors.values():
         rest = 1.0
-        for word, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
-            if rest < similarity**2:
+        for word, weight in sorted(vector.items(), key=lambda x: (-len(x[0]), x[0])):
+            if rest < similarity**2 - 1e-9:
                 break
             found.add(word)
             rest -= weight**2
     return found
 
 
-def within_reach(words: Column, vectors: dict[str, dict[str, float]], similarity: float) -> Column:
-    """Whether a line's words cover enough of some notice's weight for the wanted cosine."""
-    covered = [sum(F.when(F.array_contains(words, w), x * x).otherwise(0.0) for w, x in v.items()) for v in vectors.values()]
-    return F.greatest(*covered) >= similarity**2 - 1e-9
-
-
 def folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/[^/]*$", 1)
 
@@ -77,18 +78,16 @@ def own_notices(files: DataFrame, notices: dict[str, str], similarity: float) ->
     """``file_id``, ``path`` and the best matching ``licence`` with its ``score``."""
     rarity, vectors, other = weights(notices)
     spark = files.sparkSession
-    needed = F.array(*[F.lit(w) for w in sorted(anchors(vectors, similarity))])
+    needed = "|".join(re.escape(w) for w in sorted(anchors(vectors, similarity)))
     names = ("word", "licence", "part", "rarity")
     rows = [(w, name, part, rarity[w]) for name, vector in vectors.items() for w, part in vector.items()]
     terms = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(k) for k, x in zip(names, row, strict=True)]) for row in rows])))
     lines = (
         files.select("file_id", "path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})")))
-        .where(F.arrays_overlap("words", needed))
-        .where(within_reach(F.col("words"), vectors, similarity))
+        .where(F.rlike(F.lower("text"), F.lit(f"(?<![a-z0-9])(?:{needed})(?![a-z0-9])")))
+        .select("file_id", "path", "line", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"))).alias("word"))
     )
-    counted = lines.select("file_id", "path", "line", F.explode("words").alias("word")).groupBy("file_id", "path", "line", "word").count()
-    counted = save(counted, "words")
+    counted = save(lines.where(~F.col("word").isin(*COMMON)).groupBy("file_id", "path", "line", "word").count(), "words")
     rare = terms.select("word", "rarity").distinct()
     weighed = counted.join(rare, "word", "left").withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(other))).drop("rarity")
     sizes = weighed.groupBy("file_id", "path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("size"))

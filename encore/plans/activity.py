@@ -180,9 +180,9 @@ def churned_users(spark: SparkSession, base: str) -> DataFrame:
     before = (
         signed_in(log)
         .where(is_play())
-        .distinct()
         .join(cancels.select("userId", "cancel_ts"), "userId")
         .where(F.col("ts") < F.col("cancel_ts"))
+        .distinct()
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("plays_before"))
     )

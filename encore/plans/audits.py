@@ -11,6 +11,7 @@ from encore.plans.star import (
     SONGS_SQL,
     TIME_SQL,
     USERS_AFTER_LOAD_SQL,
+    dimensions,
     fact_rows,
     star_tables,
 )
@@ -65,8 +66,7 @@ def audit_foreign_keys_of(fact: DataFrame, tables: dict[str, DataFrame]) -> Data
 
 def audit_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
     """Fact rows whose time, user, song or artist key has no dimension row."""
-    tables = star_tables(spark, base)
-    return audit_foreign_keys_of(fact_rows(spark, base), tables)
+    return audit_foreign_keys_of(fact_rows(spark, base), dimensions(spark, base))
 
 
 AUDIT_FOREIGN_KEYS_SQL = f"""

@@ -1,9 +1,9 @@
 """The load pipeline: reset, staging loads, the star load and the full run.
 
-Every step is one committed write. A run can carry a ``run_id``; each committed step
-is then recorded in the warehouse's ``load_log`` table, and a restarted run with the
-same id skips the steps already recorded, so a load that stopped part-way finishes
-without loading anything twice.
+Every step is one committed write. A run can carry a ``run_id``; the start and end of each
+step are then recorded in the warehouse's ``load_log`` table, and a restarted run with the
+same id skips the steps already written, so a load that stopped anywhere finishes without
+loading anything twice. One run at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -32,23 +32,44 @@ def reset(wh: Warehouse) -> None:
 def _committed(wh: Warehouse, run_id: str | None) -> set[str]:
     if run_id is None or not wh.exists(LOG_TABLE):
         return set()
-    rows = wh.table(LOG_TABLE).where(F.col("run_id") == run_id).select("step").collect()
-    return {r["step"] for r in rows}
+    done = wh.table(LOG_TABLE).where((F.col("run_id") == run_id) & F.col("rows_appended").isNotNull())
+    return {r["step"] for r in done.select("step").collect()}
 
 
-def _record(wh: Warehouse, run_id: str | None, step: str, rows: int) -> None:
-    if run_id is None:
-        return
+def _record(wh: Warehouse, run_id: str, step: str, before: int, appended: int | None) -> None:
     entry = wh.spark.createDataFrame(
-        [(run_id, step, rows)], "run_id string, step string, rows_appended bigint"
-    ).withColumn("committed_at", F.current_timestamp())
-    entry.write.mode("append").format("parquet").saveAsTable(wh.name(LOG_TABLE))
+        [(run_id, step, before, appended)], "run_id string, step string, rows_before bigint, rows_appended bigint"
+    ).withColumn("logged_at", F.current_timestamp())
+    wh.save_extra(entry, LOG_TABLE)
+
+
+def _rows_at_start(wh: Warehouse, run_id: str, step: str) -> int | None:
+    """The table's size when this run first began the step; None if it has not."""
+    if not wh.exists(LOG_TABLE):
+        return None
+    begun = wh.table(LOG_TABLE).where((F.col("run_id") == run_id) & (F.col("step") == step))
+    return begun.agg(F.min("rows_before")).first()[0]
 
 
-def _run_step(wh: Warehouse, table: str, rows: Callable[[], DataFrame]) -> int:
+def _run_step(wh: Warehouse, table: str, rows: Callable[[], DataFrame], run_id: str | None) -> int:
+    """Append a step's rows and return their number.
+
+    A run with an id logs the table's size first. If it stopped after the append but before
+    logging that, the table has grown since, and the restarted run only logs the step.
+    """
     before = wh.count(table)
-    wh.append(rows(), table)
-    return wh.count(table) - before
+    if run_id is None:
+        wh.append(rows(), table)
+        return wh.count(table) - before
+    start = _rows_at_start(wh, run_id, table)
+    if start is None:
+        start = before
+        _record(wh, run_id, table, start, None)
+    if before == start:
+        wh.append(rows(), table)
+    appended = wh.count(table) - start
+    _record(wh, run_id, table, start, appended)
+    return appended
 
 
 def star_step(wh: Warehouse, table: str, idempotent: bool = False) -> Callable[[], DataFrame]:
@@ -85,7 +106,7 @@ def load_staging(
     }
     for step in STAGING_STEPS:
         if step not in done:
-            _record(wh, run_id, step, _run_step(wh, step, loaders[step]))
+            _run_step(wh, step, loaders[step], run_id)
     return wh.counts(STAGING_STEPS)
 
 
@@ -104,9 +125,7 @@ def load_star(
     for table in STAR_STEPS if steps is None else steps:
         if table in done:
             continue
-        n = _run_step(wh, table, star_step(wh, table, idempotent))
-        _record(wh, run_id, table, n)
-        appended.append((table, n))
+        appended.append((table, _run_step(wh, table, star_step(wh, table, idempotent), run_id)))
     return wh.spark.createDataFrame(appended, "table_name string, rows_appended bigint")
 
 

@@ -135,9 +135,13 @@ def fact_with_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def star_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The five star tables after one load, as DataFrames (nothing written)."""
+    return {"songplays": fact_with_ids(spark, base)} | dimensions(spark, base)
+
+
+def dimensions(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The four dimension tables after one load."""
     events, songs = inputs.staged_events(spark, base), inputs.staged_songs(spark, base)
     return {
-        "songplays": star.build_songplays(events, songs),
         "users": users_after_load(spark, base),
         "songs": star.build_songs(songs),
         "artists": star.build_artists(songs),

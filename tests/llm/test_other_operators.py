@@ -64,6 +64,15 @@ def test_own_notice_before_nearest_folder(spark):
     assert licenses.licensed(table.where("false")).count() == 0
 
 
+def test_lines_without_a_searched_word_match_no_notice():
+    _, vectors, _ = licenses.weights(licenses.NOTICES)
+    searched = licenses.anchors(vectors, licenses.SIMILARITY)
+    for vector in vectors.values():
+        rest = {word: part for word, part in vector.items() if word not in searched}
+        # The most alike line has just these words, in the notice's own proportions.
+        assert sum(part**2 for part in rest.values()) ** 0.5 < licenses.SIMILARITY
+
+
 def test_common_turns_are_the_prompt(spark):
     # These chat turns are made up for the test.
     turns = [

@@ -36,6 +36,7 @@ LONGEST = 5
 SHARE = 1 << 24
 BLOCK_CHARS = 32_000_000
 CHUNK = 1 << 18
+RUNS_HELD = 1 << 22
 END = b"\0"
 PLACED = "doc_id long, held_out boolean, block long, size long, text binary"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -183,20 +184,49 @@ def block_words(placed: DataFrame) -> DataFrame:
     return placed.mapInArrow(count, "block long, word binary, n long")
 
 
+def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and how often each occurs, from several such counts."""
+    runs, where = np.unique(np.concatenate([runs for runs, _ in counts]), return_inverse=True)
+    return runs, np.bincount(where, np.concatenate([n for _, n in counts])).astype(np.int64)
+
+
 def run_counts(placed: DataFrame) -> DataFrame:
-    """``length``, ``run`` and ``n`` of all runs of 1 to ``LONGEST`` + 1 bytes to learn from."""
+    """``length``, ``run`` and ``n`` of all runs of 1 to ``LONGEST`` + 1 bytes to learn from.
+
+    A task adds up the full runs of its texts and sends each to the task of its last three
+    bytes. That task also counts all shorter runs ending in these bytes, so nothing is sent
+    twice; only runs of one and two bytes, which are few, are counted beforehand.
+    """
+
+    def rows(runs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for length in (1, 2, LONGEST + 1):
+            own, total = merged([(shorter(runs, length), n)]) if length <= 2 else (runs, n)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), length, np.int32)), pa.array(own.view(np.int64)), pa.array(total)], ["length", "run", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, found = [], 0, []
         for batch in batches:
-            texts = [runs_of(text) for text in unpacked(batch["text"])]
-            if texts:
-                runs, n = np.unique(np.concatenate(texts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
-
-    full = placed.where("NOT held_out").select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    lengths = F.explode(F.sequence(F.lit(1), F.lit(LONGEST + 1)))
-    mask = F.expr("shiftleft(1L, 8 * length) - 1")
-    return full.select("run", "n", lengths.alias("length")).groupBy("length", F.col("run").bitwiseAND(mask).alias("run")).agg(F.sum("n").alias("n"))
+            for text in unpacked(batch["text"]):
+                waiting.append(runs_of(text))
+                size += len(waiting[-1])
+                if size >= RUNS_HELD:
+                    found = [merged([*found, np.unique(np.concatenate(waiting), return_counts=True)])]
+                    waiting, size = [], 0
+                    if len(found[0][0]) >= RUNS_HELD:
+                        yield from rows(*found.pop())
+        if waiting:
+            found.append(np.unique(np.concatenate(waiting), return_counts=True))
+        if found:
+            yield from rows(*merged(found))
+
+    counted = placed.where("NOT held_out").select("text").mapInArrow(count, "length int, run long, n long")
+    full = counted.withColumn("ending", F.expr("run & 16777215")).repartition("ending").groupBy("ending", "length", "run").agg(F.sum("n").alias("n"))
+    lengths = F.explode(F.when(F.col("length") > 2, F.sequence(F.lit(3), F.col("length"))).otherwise(F.array("length")))
+    parts = full.select("ending", "run", "n", lengths.alias("length"))
+    return (
+        parts.withColumn("run", F.expr("run & (shiftleft(1L, 8 * length) - 1)"))
+        .groupBy("ending", "length", "run").agg(F.sum("n").alias("n")).drop("ending")
+    )
 
 
 def learn(placed: DataFrame) -> list[Order]:

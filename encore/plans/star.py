@@ -153,18 +153,23 @@ def count_rows(df: DataFrame, label: str, name: str = "table_name", value: str =
     return df.select(F.lit(label).alias(name), F.count(F.lit(1)).alias(value))
 
 
-def load_star(spark: SparkSession, base: str) -> DataFrame:
-    """Fill the five star tables from staging in one run; rows appended per table.
+def staged_warehouse(spark: SparkSession, base: str, label: str) -> Warehouse:
+    """A new warehouse before its first star load.
 
     Staging holds the log and catalog typed as the JSON loaders type them, users holds
     the stored snapshot, and the other star tables start empty.
     """
-    wh = Warehouse.scratch(spark, "star")
+    wh = Warehouse.scratch(spark, label)
     pipeline.reset(wh)
     wh.append(inputs.staged_events(spark, base), "staging_events")
     wh.append(inputs.staged_songs(spark, base), "staging_songs")
     wh.append(inputs.user_snapshot(spark, base), "users")
-    return pipeline.load_star(wh)
+    return wh
+
+
+def load_star(spark: SparkSession, base: str) -> DataFrame:
+    """Fill the five star tables from staging in one run; rows appended per table."""
+    return pipeline.load_star(staged_warehouse(spark, base, "star"))
 
 
 LOAD_STAR_SQL = f"""

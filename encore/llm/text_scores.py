@@ -3,9 +3,12 @@
 The model is prediction by partial matching over bytes. A trie of contexts of up to five bytes
 counts which byte follows each. A byte is coded in the longest known context; if it was never
 seen there, an escape is coded, as likely as the context has kinds of followers, and the next
-shorter context codes it without the bytes already ruled out. A context that makes up less than
-one in ``SHARE`` of the corpus is left out, so at most that many contexts of a length exist
-however large the corpus is, and the trie can be sent to every task.
+shorter context codes it without the bytes already ruled out. Every context counts, however rare.
+
+So a byte's probability depends on that byte and the five before it: its run. Each block of documents
+sends its different runs, dealt by the last three bytes of the context, to tasks that see all
+counts of these contexts. They send back the logs of the probabilities. Only runs of up to three bytes, whose number is
+bounded by the alphabet and not by the corpus, are known to every task.
 
 A base score comes along: the text's words under smoothed word frequencies. Documents lie in
 blocks of about ``BLOCK_CHARS`` characters. A block counts its own words and is only sent the counts of those
@@ -24,19 +27,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from encore.llm.tables import read, save
+from encore.llm.tables import blocks_for, read, save
 
 LONGEST = 5
-SHARE = 1 << 24
+SHORT = 3
 BLOCK_CHARS = 32_000_000
 CHUNK = 1 << 18
 RUNS_HELD = 1 << 22
+# Into how many parts contexts are dealt, at least.
+PARTS = 1024
 END = b"\0"
 PLACED = "doc_id long, held_out boolean, block long, size long, text binary"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -52,7 +58,8 @@ class Order(NamedTuple):
     escape: np.ndarray  # log-probability of an escape
     below: np.ndarray  # log of the next shorter context's total without this one's followers
     below_escape: np.ndarray  # log-probability of an escape from there
-    slots: np.ndarray  # first guess at a gram's row, by hash
+    total: np.ndarray  # how often each context occurs
+    kinds: np.ndarray  # how many different followers it has
 
 
 def slot(grams: np.ndarray, slots: int) -> np.ndarray:
@@ -64,13 +71,19 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
-def find_gram(order: Order, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of grams and whether they exist: most by one guess, the rest by search."""
-    at = order.slots[slot(wanted, len(order.slots))]
-    known = order.grams[at] == wanted
-    rest = np.flatnonzero(~known)
-    at[rest], known[rest] = find(order.grams, wanted[rest])
-    return at, known
+def slots_of(keys: np.ndarray) -> np.ndarray:
+    """First guess at each key's row, by hash."""
+    slots = np.zeros(1 << (4 * len(keys)).bit_length(), np.int32)
+    slots[slot(keys, len(slots))] = np.arange(len(keys), dtype=np.int32)
+    return slots
+
+
+def rows_of(keys: np.ndarray, slots: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Rows of keys that exist: most by one guess, the rest by search."""
+    at = slots[slot(wanted, len(slots))]
+    rest = np.flatnonzero(keys[at] != wanted)
+    at[rest] = np.searchsorted(keys, wanted[rest])
+    return at
 
 
 def shorter(grams: np.ndarray, length: int) -> np.ndarray:
@@ -78,49 +91,48 @@ def shorter(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & np.uint64((1 << 8 * length) - 1)
 
 
-def trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[Order]:
-    """Orders from sorted runs of 1, 2, ... bytes and their counts."""
-    found: list[Order] = []
-    totals = np.zeros(0)
-    kinds = np.zeros(0)
-    for length, (grams, n) in enumerate(levels):
+def trie(levels: list[tuple[np.ndarray, np.ndarray]], known: list[Order] | None = None) -> list[Order]:
+    """Orders from sorted runs of 1, 2, ... bytes and their counts, or of those longer than in ``known``."""
+    found = list(known or [])
+    for length, (grams, n) in enumerate(levels, len(found)):
         if not len(grams):
             break
         contexts, where = np.unique(grams >> np.uint64(8), return_inverse=True)
         total, kind = np.bincount(where, n), np.bincount(where).astype(float)
         below, below_escape = np.zeros(len(contexts)), np.zeros(len(contexts))
         if length:
-            parent = find(found[-1].contexts, shorter(contexts, length - 1))[0]
-            ruled_out = np.bincount(where, np.exp(found[-1].count[find(found[-1].grams, shorter(grams, length))[0]]))
-            new = np.maximum(kinds[parent] - kind, 0)
-            left = np.maximum(np.round(totals[parent] - ruled_out), 0) + new
+            last = found[-1]
+            parent = find(last.contexts, shorter(contexts, length - 1))[0]
+            ruled_out = np.bincount(where, np.exp(last.count[find(last.grams, shorter(grams, length))[0]]))
+            new = np.maximum(last.kinds[parent] - kind, 0)
+            left = np.maximum(np.round(last.total[parent] - ruled_out), 0) + new
             some = new > 0
             below[some] = np.log(left[some])
             below_escape[some] = np.log(new[some] / left[some])
-        slots = np.zeros(1 << (4 * len(grams)).bit_length(), np.int32)
-        slots[slot(grams, len(slots))] = np.arange(len(grams), dtype=np.int32)
-        found.append(Order(grams, np.log(n / (total + kind)[where]), np.log(n), contexts, np.log(kind / (total + kind)), below, below_escape, slots))
-        totals, kinds = total, kind
+        found.append(Order(grams, np.log(n / (total + kind)[where]), np.log(n), contexts, np.log(kind / (total + kind)), below, below_escape, total, kind))
     return found
 
 
-def log_probability(model: list[Order], runs: np.ndarray) -> float:
-    """Sum over runs of ``LONGEST`` + 1 bytes of the natural log of each last byte's probability."""
-    total, rest, above = 0.0, runs, np.full(len(runs), -1)
+def log_probabilities(model: list[Order], runs: np.ndarray) -> np.ndarray:
+    """For each run of ``LONGEST`` + 1 bytes the natural log of its last byte's probability."""
+    total, left, above = np.zeros(len(runs)), np.arange(len(runs)), np.full(len(runs), -1)
     for length in range(len(model) - 1, -1, -1):
         order, up = model[length], model[min(length + 1, len(model) - 1)]
-        own = shorter(rest, length + 1)
-        at, known = find_gram(order, own)
+        own = shorter(runs[left], length + 1)
+        at, known = find(order.grams, own)
         escaped = above >= 0
         first, after = known & ~escaped, known & escaped
-        total += order.direct[at[first]].sum() + order.count[at[after]].sum() - up.below[above[after]].sum()
-        rest, own, above, escaped = rest[~known], own[~known], above[~known], escaped[~known]
-        if not len(rest):
-            return float(total)
+        total[left[first]] += order.direct[at[first]]
+        total[left[after]] += order.count[at[after]] - up.below[above[after]]
+        left, own, above, escaped = left[~known], own[~known], above[~known], escaped[~known]
+        if not len(left):
+            return total
         at, known = find(order.contexts, own >> np.uint64(8))
-        total += up.below_escape[above[escaped]].sum() + order.escape[at[known & ~escaped]].sum()
+        total[left[escaped]] += up.below_escape[above[escaped]]
+        total[left[known & ~escaped]] += order.escape[at[known & ~escaped]]
         above = np.where(known, at, -1)
-    return float(total - len(rest) * np.log(256 - (len(model[0].grams) if model else 0)))
+    total[left] -= np.log(256 - (len(model[0].grams) if model else 0))
+    return total
 
 
 def runs_of(text: bytes) -> np.ndarray:
@@ -185,61 +197,106 @@ def block_words(placed: DataFrame) -> DataFrame:
 
 
 def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Runs and how often each occurs, from several such counts."""
-    runs, where = np.unique(np.concatenate([runs for runs, _ in counts]), return_inverse=True)
-    return runs, np.bincount(where, np.concatenate([n for _, n in counts])).astype(np.int64)
+    """Runs in order and how often each occurs, from several such counts."""
+    runs, n = (np.concatenate(x) for x in zip(*counts, strict=True))
+    order = np.argsort(runs, kind="stable")
+    runs = runs[order]
+    first = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]][: len(runs)])
+    return runs[first], np.add.reduceat(n[order], first) if len(first) else n
 
 
-def run_counts(placed: DataFrame) -> DataFrame:
-    """``length``, ``run`` and ``n`` of all runs of 1 to ``LONGEST`` + 1 bytes to learn from.
+def packed(values: np.ndarray, pack: ZstdCompressor) -> bytes:
+    """Numbers, compressed: first the lowest byte of each, then the next."""
+    return pack.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T))
 
-    A task adds up the full runs of its texts and sends each to the task of its last three
-    bytes. That task also counts all shorter runs ending in these bytes, so nothing is sent
-    twice; only runs of one and two bytes, which are few, are counted beforehand.
-    """
 
-    def rows(runs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for length in (1, 2, LONGEST + 1):
-            own, total = merged([(shorter(runs, length), n)]) if length <= 2 else (runs, n)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), length, np.int32)), pa.array(own.view(np.int64)), pa.array(total)], ["length", "run", "n"])
+def numbers(data: bytes, kind: type, unpack: ZstdDecompressor) -> np.ndarray:
+    found = np.frombuffer(unpack.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(found.T).view(kind).ravel()
+
+
+def short_runs(placed: DataFrame) -> list[Order]:
+    """The orders of all runs of up to ``SHORT`` bytes to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, found = [], 0, []
+        total, waiting, size = np.zeros(1 << 8 * SHORT, np.int64), [], 0
         for batch in batches:
             for text in unpacked(batch["text"]):
-                waiting.append(runs_of(text))
+                waiting.append(shorter(runs_of(text), SHORT).astype(np.int64))
                 size += len(waiting[-1])
                 if size >= RUNS_HELD:
-                    found = [merged([*found, np.unique(np.concatenate(waiting), return_counts=True)])]
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
                     waiting, size = [], 0
-                    if len(found[0][0]) >= RUNS_HELD:
-                        yield from rows(*found.pop())
         if waiting:
-            found.append(np.unique(np.concatenate(waiting), return_counts=True))
-        if found:
-            yield from rows(*merged(found))
-
-    counted = placed.where("NOT held_out").select("text").mapInArrow(count, "length int, run long, n long")
-    full = counted.withColumn("ending", F.expr("run & 16777215")).repartition("ending").groupBy("ending", "length", "run").agg(F.sum("n").alias("n"))
-    lengths = F.explode(F.when(F.col("length") > 2, F.sequence(F.lit(3), F.col("length"))).otherwise(F.array("length")))
-    parts = full.select("ending", "run", "n", lengths.alias("length"))
-    return (
-        parts.withColumn("run", F.expr("run & (shiftleft(1L, 8 * length) - 1)"))
-        .groupBy("ending", "length", "run").agg(F.sum("n").alias("n")).drop("ending")
-    )
+            total += np.bincount(np.concatenate(waiting), minlength=len(total))
+        runs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(total[runs])], ["run", "n"])
+
+    rows = placed.where("NOT held_out").select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    runs, n = rows["run"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(float)
+    return trie([merged([(shorter(runs, length), n)]) for length in range(1, SHORT + 1)])
+
+
+def block_runs(placed: DataFrame, parts: int) -> DataFrame:
+    """``part``, ``block``, its different ``runs`` there, and how often (``n``) each is to be learnt."""
+
+    def rows(block: int, counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        pack = ZstdCompressor()
+        runs, n = merged(counts)
+        part = slot(shorter(runs >> np.uint64(8), SHORT), 1 << 32) % np.uint64(parts)
+        order = np.argsort(part.astype(np.uint16 if parts <= 1 << 16 else np.uint64), kind="stable")
+        runs, n, part = runs[order], n[order].astype(np.uint32), part[order]
+        ends = np.append(np.flatnonzero(part[1:] != part[:-1]) + 1, len(part))
+        pieces = list(zip(np.append(0, ends[:-1]), ends, strict=True))
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(part[ends - 1].astype(np.int64)), pa.array(np.full(len(ends), block)),
+                pa.array([packed(runs[a:b], pack) for a, b in pieces], pa.binary()), pa.array([packed(n[a:b], pack) for a, b in pieces], pa.binary()),
+            ],
+            ["part", "block", "runs", "n"],
+        )
+
+    def counted(texts: dict[bool, list[np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for held, found in texts.items():
+            runs, n = np.unique(np.concatenate(found), return_counts=True)
+            yield runs, n * (not held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts, waiting, size = None, [], defaultdict(list), 0
+        for batch in batches:
+            for block, held, text in zip(batch["block"].to_pylist(), batch["held_out"].to_pylist(), unpacked(batch["text"]), strict=True):
+                if size >= RUNS_HELD or block != current:
+                    counts += counted(waiting)
+                    waiting, size = defaultdict(list), 0
+                if block != current and counts:
+                    yield rows(current, counts)
+                    counts = []
+                current = block
+                waiting[held].append(runs_of(text))
+                size += len(waiting[held][-1])
+        if waiting:
+            yield rows(current, [*counts, *counted(waiting)])
+
+    return placed.select("block", "held_out", "text").mapInArrow(count, "part long, block long, runs binary, n binary")
+
+
+def run_scores(placed: DataFrame) -> DataFrame:
+    """``block``, its different ``runs`` and the ``logs`` of their last bytes' probabilities, in pieces."""
+    size = placed.agg(F.sum("size")).first()[0] or 0
+    short = placed.sparkSession.sparkContext.broadcast(short_runs(placed))
 
+    def score(table: pa.Table) -> pa.Table:
+        pack, unpack = ZstdCompressor(), ZstdDecompressor()
+        own = [numbers(x.as_py(), np.uint64, unpack) for x in table["runs"]]
+        runs, n = merged([(x, numbers(y.as_py(), np.uint32, unpack).astype(np.int64)) for x, y in zip(own, table["n"], strict=True)])
+        learnt = n > 0
+        levels = [merged([(shorter(runs[learnt], length), n[learnt].astype(float))]) for length in range(SHORT + 1, LONGEST + 2)]
+        logs = log_probabilities(trie(levels, short.value), runs).astype(np.float32)
+        found = [packed(logs[np.searchsorted(runs, x)], pack) for x in own]
+        return pa.table([table["block"], table["runs"], pa.array(found, pa.binary())], ["block", "runs", "logs"])
 
-def learn(placed: DataFrame) -> list[Order]:
-    """The trie of all texts that aren't held out, without contexts rarer than one in ``SHARE``."""
-    size = placed.where("NOT held_out").agg(F.sum(F.col("size") + 1)).first()[0] or 0
-    rows = run_counts(placed).where(F.col("n") >= size / SHARE).toArrow()
-    length, runs, n = rows["length"].to_numpy(), rows["run"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    levels = []
-    for k in range(1, LONGEST + 2):
-        own = np.flatnonzero(length == k)
-        own = own[np.argsort(runs[own])]
-        levels.append((runs[own], n[own].astype(float)))
-    return trie(levels)
+    parts = max(PARTS, blocks_for(size, BLOCK_CHARS))
+    return block_runs(placed, parts).groupBy("part").applyInArrow(score, "block long, runs binary, logs binary")
 
 
 def scored(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -260,32 +317,37 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
         "words",
     )
     n, v = elsewhere.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    shared = docs.sparkSession.sparkContext.broadcast(learn(placed))
     unseen = float(np.log10(1 / (n + v + 1)))
 
     def score(texts: pa.Table, own: pa.Table) -> pa.Table:
-        model = shared.value
+        unpack = ZstdDecompressor()
+        pieces = own.filter(pc.is_valid(own["runs"]))
+        own = own.filter(pc.is_null(own["runs"]))
+        keys = np.concatenate([numbers(x.as_py(), np.uint64, unpack) for x in pieces["runs"]])
+        order = np.argsort(keys)
+        keys, logs = keys[order], np.concatenate([numbers(x.as_py(), np.float32, unpack) for x in pieces["logs"]])[order]
+        slots = slots_of(keys)
         counts = Counter()
         for held, text in zip(texts["held_out"].to_pylist(), unpacked(texts["text"]), strict=True):
             if not held:
                 counts.update(text.split())
                 counts[b""] += 1
         counts = dict(counts) | dict(zip(own["word"].to_pylist(), own["count"].to_pylist(), strict=True))
-        logs = np.log10((np.fromiter(counts.values(), float, len(counts)) + 1) / (n + v + 1))
-        known = dict(zip(counts, logs.tolist(), strict=True))
+        shares = np.log10((np.fromiter(counts.values(), float, len(counts)) + 1) / (n + v + 1))
+        known = dict(zip(counts, shares.tolist(), strict=True))
         out = []
         for doc_id, held, text in zip(texts["doc_id"].to_pylist(), texts["held_out"].to_pylist(), unpacked(texts["text"]), strict=True):
             tokens = text.split()
             tokens.append(b"")
             base = np.array([known.get(x, unseen) for x in tokens])
             runs = runs_of(text)
-            total = sum(log_probability(model, runs[at : at + CHUNK]) for at in range(0, len(runs), CHUNK))
+            total = sum(float(logs[rows_of(keys, slots, runs[at : at + CHUNK])].sum(dtype=float)) for at in range(0, len(runs), CHUNK))
             out.append((doc_id, held, len(tokens), int((base != unseen).sum()), float(base.sum()), total / np.log(10)))
         kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         names = ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")
         return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], names)
 
-    own = elsewhere.where("sent").select("block", "word", "count")
+    own = elsewhere.where("sent").select("block", "word", "count").unionByName(run_scores(placed), allowMissingColumns=True)
     return (
         placed.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(score, SCORED)
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

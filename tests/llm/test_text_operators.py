@@ -150,8 +150,25 @@ def test_byte_model_is_a_distribution():
     levels = [np.unique(text_scores.shorter(runs, k), return_counts=True) for k in range(1, text_scores.LONGEST + 2)]
     model = text_scores.trie([(g, n.astype(float)) for g, n in levels])
     for context in (b"\0\0abr", b"xxxxx", b"n the", b" zthe", b"\0\0\0\0\0"):
-        nexts = (np.array([int.from_bytes(context + bytes([x]), "big")], np.uint64) for x in range(256))
-        assert sum(math.exp(text_scores.log_probability(model, x)) for x in nexts) == pytest.approx(1)
+        nexts = np.array([int.from_bytes(context + bytes([x]), "big") for x in range(256)], np.uint64)
+        assert np.exp(text_scores.log_probabilities(model, nexts)).sum() == pytest.approx(1)
+
+
+def test_byte_scores_match_one_model_of_all_texts(docs, texts):
+    own = {i: text_scores.runs_of((t or "").encode().lower()) for i, t, *_ in texts}
+    learnt = np.concatenate([runs for i, runs in own.items() if i % 5])
+    levels = [np.unique(text_scores.shorter(learnt, k), return_counts=True) for k in range(1, text_scores.LONGEST + 2)]
+    model = text_scores.trie([(g, n.astype(float)) for g, n in levels])
+    for r in text_scores.scored(docs, F.col("doc_id") % 5 == 0).collect():
+        assert r.score == pytest.approx(text_scores.log_probabilities(model, own[r.doc_id]).sum() / math.log(10), rel=1e-5)
+
+
+def test_a_passage_seen_once_is_known_in_a_large_corpus(spark):
+    passage = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    filler = spark.range(2, 8).select(F.col("id").alias("doc_id"), F.expr("repeat('0123456789', 600000)").alias("text"))
+    rows = spark.createDataFrame([(0, passage), (1, passage)], "doc_id long, text string").union(filler)
+    score = {r.doc_id: r.score for r in text_scores.scored(rows, F.col("doc_id") == 0).where("doc_id < 2").collect()}
+    assert score[0] == score[1] > -0.6 * len(passage)
 
 
 def test_word_scores_match_plain_counting(docs, texts, empty):

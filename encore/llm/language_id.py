@@ -3,8 +3,8 @@
 Each model is an interpolated Kneser-Ney model over four characters. All models share sorted
 arrays of n-gram hashes, with one log-probability per language beside each hash, so a text is
 looked up once for all languages. The language with the lowest cross-entropy per character
-wins. Learning takes a bounded sample: about ``TEXTS_PER_LANGUAGE`` labelled texts of each
-language, spread evenly by a hash of the text.
+wins. Learning takes a bounded sample: about ``TEXTS_PER_LANGUAGE`` different labelled texts of
+each language, spread evenly by a hash of the text. Copies of a text count once.
 
 A text is rejected if even its best language explains it badly: if its cross-entropy lies
 above that of the language's own texts by more than ``TOLERANCE`` of their spread, where the
@@ -219,13 +219,14 @@ def judged(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def sample(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """About ``per_language`` of each language's texts, chosen by a hash of the text."""
-    known = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
+    """About ``per_language`` of each language's different texts, chosen by a hash; each comes once."""
+    known = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("hash")).where(
         "text IS NOT NULL AND lang IS NOT NULL"
     )
-    sizes = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    return known.join(F.broadcast(sizes), "lang").where(place < F.col("share")).select("text", "lang")
+    sizes = known.select("lang", "hash").distinct().groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
+    place = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
+    drawn = known.join(F.broadcast(sizes), "lang").where(place < F.col("share"))
+    return drawn.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("text", "lang")
 
 
 def learn(labelled: DataFrame) -> Model:

@@ -135,6 +135,13 @@ def test_languages_of_held_out_texts(docs, texts, empty):
     assert {r.lang_pred for r in language_id.judged(docs, language_id.learn(empty)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts_of_a_language(spark):
+    copies = spark.range(5000).select(F.lit("the same").alias("text"), F.lit("aa").alias("lang"))
+    others = spark.createDataFrame([(made_up("aa", 9, i), "aa") for i in range(60)], "text string, lang string")
+    drawn = [r.text for r in language_id.sample(copies.union(others), per_language=40).collect()]
+    assert len(set(drawn)) == len(drawn) and 25 <= len(drawn) <= 55
+
+
 def test_character_models_give_probabilities():
     chars = language_id.characters("tomato tomorrow total")
     grams, n = np.unique(language_id.grams_of(chars), return_counts=True)

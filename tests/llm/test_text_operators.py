@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from encore.llm import fingerprints, language_id, mixing, near_duplicates, packing, text_scores
 from encore.llm.shingles import WordHashes, shingle_set
 
@@ -205,3 +206,14 @@ def test_mix_keeps_all_and_stays_within_the_limit(docs, texts, empty):
     assert max(even.values()) == pytest.approx(min(even.values()), rel=1e-3)
     assert mixing.mixed(empty).count() == 0
     assert mixing.repeated(docs).columns == docs.columns
+
+
+def test_stages_keep_texts_without_ids_and_one_row_of_each_group(spark):
+    texts = {i: made_up("aa", 60, i) for i in range(40)}
+    rows = [(i, t, "aa") for i, t in texts.items()] + [(3, texts[3], "aa")] * 3 + [(7, texts[3], "aa"), (7, made_up("aa", 60, 98), "aa")]
+    rows += [(None, made_up("aa", 60, 99), "aa"), (None, texts[5], "aa"), (None, None, "aa")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.in_known_languages(spark, table, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, table.where("text IS NOT NULL").collect()))
+    once = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, kept, "").collect()]
+    assert sorted(once, key=str) == sorted([*texts.items(), (7, made_up("aa", 60, 98)), (None, made_up("aa", 60, 99))], key=str)

@@ -1,8 +1,8 @@
 """Find near-copies: join documents whose sets of five-word shingles are alike.
 
-The method is a MinHash LSH forest. Each text gets one signature per tree, and texts that
-share a prefix of a signature meet at a node of that tree's trie. Prefixes are shortened
-until a pair at the threshold meets somewhere with the target recall. Pairs that meet are
+The method is MinHash LSH. Each text gets several signatures of equal length, here called trees,
+and texts with the same signature in a tree meet at a node. Signatures are as long as they can be
+while a pair at the threshold still meets somewhere with the target recall. Pairs that meet are
 then compared exactly on their whole shingle sets.
 
 Texts with equal sets count as copies and take part once. A node with many texts is split
@@ -39,7 +39,7 @@ MEMBERS_PER_BATCH = 2_000
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
-    """The longest prefix at which a pair meets in one of ``trees`` with the wanted recall."""
+    """The longest signature at which a pair meets in one of ``trees`` with the wanted recall."""
     depth = DEEPEST
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
@@ -47,7 +47,7 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
 
 
 def node_keys(shingles: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
-    """The node that each tree's signature reaches at ``depth``, as one number per tree."""
+    """Each tree's signature of ``depth`` values, as one number per tree."""
     keys = np.arange(1, trees + 1, dtype=np.uint64)
     for column in signature(shingles, trees * depth).reshape(trees, depth).T:
         keys = mixed(keys + mixed(column))

@@ -32,6 +32,8 @@ from encore.llm.tables import read, save
 
 # How byte-level vocabularies of this kind split a text before they encode it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Results are handed over after so many texts, since groups are longer than the texts.
+ROWS_AT_ONCE = 256
 GROUPED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 
 
@@ -117,14 +119,14 @@ def token_groups(docs: DataFrame, byte_level_file: str, pieces_file: str) -> Dat
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(*files.value)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
                 n_a, n_b, n, groups, links = both.align(text) if text else (0, 0, 0, "", b"")
                 rows.append((doc_id, n_a, n_b, n, n, groups, links))
             types = [pa.int64()] * 5 + [pa.string(), pa.binary()]
-            columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)] if rows else [pa.array([], t) for t in types]
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, GROUPED)

@@ -228,7 +228,7 @@ def placed(html: str | None, smallest: str) -> list[tuple[str, int]]:
 def smallest_pages(pages: DataFrame) -> DataFrame:
     """``host`` and ``smallest``: one of each host's shortest pages."""
     full = pages.where(F.length("html") > 0).select("host", "html", F.length("html").alias("size"), F.xxhash64("html").alias("digest"))
-    least = full.groupBy("host").agg(F.min(F.struct("size", "digest")).alias("least")).select("host", "least.*")
+    least = save(full.groupBy("host").agg(F.min(F.struct("size", "digest")).alias("least")).select("host", "least.*"), "least")
     return full.join(least, ["host", "size", "digest"], "left_semi").groupBy("host").agg(F.min("html").alias("smallest"))
 
 

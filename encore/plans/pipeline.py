@@ -1,9 +1,9 @@
 """The load pipeline: reset, staging loads, the star load and the full run.
 
-Every step is one committed write. A run can carry a ``run_id``; the start and end of each
-step are then recorded in the warehouse's ``load_log`` table, and a restarted run with the
-same id skips the steps already written, so a load that stopped anywhere finishes without
-loading anything twice. One run at a time may write to a warehouse.
+Every step is one committed write. A run can carry a ``run_id``; each step is then recorded in the
+warehouse's ``load_log`` table (see ``encore.sources.appends``), and a restarted run with the same id
+skips the steps already written. So a load that stopped anywhere finishes without losing rows or loading
+any twice, even if other loads ran since. One run at a time may write to a warehouse.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.operators.keys import next_id
+from encore.sources.appends import LOG_TABLE, append_once, finish_appends, rows_appended
 from encore.sources.json_files import load_events_json, load_songs_json
 from encore.sources.warehouse import Warehouse
 
 STAGING_STEPS = ["staging_events", "staging_songs"]
 STAR_STEPS = ["songplays", "users", "songs", "artists", "time"]
-LOG_TABLE = "load_log"
 
 
 def reset(wh: Warehouse) -> None:
@@ -29,47 +29,21 @@ def reset(wh: Warehouse) -> None:
     wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name(LOG_TABLE)}")
 
 
-def _committed(wh: Warehouse, run_id: str | None) -> set[str]:
-    if run_id is None or not wh.exists(LOG_TABLE):
-        return set()
-    done = wh.table(LOG_TABLE).where((F.col("run_id") == run_id) & F.col("rows_appended").isNotNull())
-    return {r["step"] for r in done.select("step").collect()}
+def _load_name(run_id: str, step: str) -> str:
+    return f"{run_id}/{step}"
 
 
-def _record(wh: Warehouse, run_id: str, step: str, before: int, appended: int | None) -> None:
-    entry = wh.spark.createDataFrame(
-        [(run_id, step, before, appended)], "run_id string, step string, rows_before bigint, rows_appended bigint"
-    ).withColumn("logged_at", F.current_timestamp())
-    wh.save_extra(entry, LOG_TABLE)
-
-
-def _rows_at_start(wh: Warehouse, run_id: str, step: str) -> int | None:
-    """The table's size when this run first began the step; None if it has not."""
-    if not wh.exists(LOG_TABLE):
-        return None
-    begun = wh.table(LOG_TABLE).where((F.col("run_id") == run_id) & (F.col("step") == step))
-    return begun.agg(F.min("rows_before")).first()[0]
+def _is_done(wh: Warehouse, run_id: str | None, step: str) -> bool:
+    return run_id is not None and rows_appended(wh, _load_name(run_id, step), step) is not None
 
 
 def _run_step(wh: Warehouse, table: str, rows: Callable[[], DataFrame], run_id: str | None) -> int:
-    """Append a step's rows and return their number.
-
-    A run with an id logs the table's size first. If it stopped after the append but before
-    logging that, the table has grown since, and the restarted run only logs the step.
-    """
+    """Append a step's rows and return their number; a run with an id appends them once."""
+    if run_id is not None:
+        return append_once(wh, _load_name(run_id, table), table, rows)
     before = wh.count(table)
-    if run_id is None:
-        wh.append(rows(), table)
-        return wh.count(table) - before
-    start = _rows_at_start(wh, run_id, table)
-    if start is None:
-        start = before
-        _record(wh, run_id, table, start, None)
-    if before == start:
-        wh.append(rows(), table)
-    appended = wh.count(table) - start
-    _record(wh, run_id, table, start, appended)
-    return appended
+    wh.append(rows(), table)
+    return wh.count(table) - before
 
 
 def star_step(wh: Warehouse, table: str, idempotent: bool = False) -> Callable[[], DataFrame]:
@@ -99,13 +73,13 @@ def load_staging(
     Returns (table_name, row_count) of the two staging tables afterwards.
     """
     wh.create_tables()
-    done = _committed(wh, run_id)
+    finish_appends(wh)
     loaders = {
         "staging_events": lambda: load_events_json(wh.spark, log_path, paths),
         "staging_songs": lambda: load_songs_json(wh.spark, song_path),
     }
     for step in STAGING_STEPS:
-        if step not in done:
+        if not _is_done(wh, run_id, step):
             _run_step(wh, step, loaders[step], run_id)
     return wh.counts(STAGING_STEPS)
 
@@ -120,10 +94,10 @@ def load_star(
     A failed step leaves the earlier ones committed.
     """
     wh.create_tables()
-    done = _committed(wh, run_id)
+    finish_appends(wh)
     appended = []
     for table in STAR_STEPS if steps is None else steps:
-        if table in done:
+        if _is_done(wh, run_id, table):
             continue
         appended.append((table, _run_step(wh, table, star_step(wh, table, idempotent), run_id)))
     return wh.spark.createDataFrame(appended, "table_name string, rows_appended bigint")

@@ -62,6 +62,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def folder(self, table: str) -> str:
+        """Where the table's files are."""
+        described = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").where("col_name = 'Location'")
+        return described.first()["data_type"]
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows; columns are selected by the table's names, then bound by position."""
         cols = [f.name for f in ALL_TABLES[table].fields] if table in ALL_TABLES else self.table(table).columns

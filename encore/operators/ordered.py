@@ -133,3 +133,23 @@ def consecutive_pairs(df: DataFrame, keys: list[str], order: list[Column], bucke
         .drop("_has")
     )
     return inner.unionByName(boundary)
+
+
+def latest_before(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, value: str) -> DataFrame:
+    """Add ``latest_<value>``: the last ``value`` other than NULL on the rows of the key before each row.
+
+    This joins each row to the latest earlier one that carries a value, without a range
+    condition. NULL if there is none. Keys must not be NULL.
+    """
+    key_cols, v = [F.col(f"`{k}`") for k in keys], F.col(f"`{value}`")
+    bucketed = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*key_cols, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*key_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    ends = bucketed.where(v.isNotNull()).groupBy(*key_cols, "_bucket").agg(F.max_by(v, order_struct).alias("_last"))
+    every = bucketed.select(*key_cols, "_bucket").distinct().join(ends, [*keys, "_bucket"], "left")
+    earlier = every.select(*key_cols, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_earlier"))
+    rows = bucketed.withColumn("_own", F.last(v, ignorenulls=True).over(within))
+    return rows.join(earlier, [*keys, "_bucket"]).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.coalesce("_own", "_earlier").alias(f"latest_{value}")
+    )

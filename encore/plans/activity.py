@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import epoch_millis_to_ntz, utc_date, week_start
-from encore.operators.ordered import consecutive_pairs, gap_sessions
+from encore.operators.ordered import consecutive_pairs, gap_sessions, latest_before
 from encore.sources import inputs
 
 
@@ -359,3 +359,38 @@ SELECT g.cohort_week, g.week_offset, CAST(coalesce(a.users, 0) AS BIGINT) AS use
        coalesce(a.users, 0) / g.size AS retention
 FROM g LEFT JOIN a USING (cohort_week, week_offset)
 """
+
+
+def ratings(log: DataFrame) -> DataFrame:
+    """Thumbs up and down per track, each credited to the track that was playing.
+
+    That is the user's last play of the session before the click; at one moment the place in
+    the session decides, then artist and song. Clicks before the first play count under a NULL track.
+    """
+    moment = ["userId", "sessionId", "ts", "itemInSession"]
+    none = F.lit(None).cast("struct<artist: string, song: string>")
+    clicks = log.where(F.col("page").isin("Thumbs Up", "Thumbs Down")).distinct().select(*moment, "page", none.alias("track"))
+    plays = log.where(is_play()).select(*moment, "page", F.struct("artist", "song").alias("track"))
+    order = [F.col("ts"), F.col("itemInSession"), F.col("track").isNotNull(), F.col("track.artist"), F.col("track.song")]
+    rated = latest_before(clicks.unionByName(plays), ["userId", "sessionId"], order, time_bucket(), "track").where("track IS NULL")
+    return rated.groupBy("latest_track.artist", "latest_track.song").agg(
+        F.count_if(F.col("page") == "Thumbs Up").alias("thumbs_up"), F.count_if(F.col("page") == "Thumbs Down").alias("thumbs_down")
+    )
+
+
+def track_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Which tracks do listeners like?"""
+    return ratings(inputs.play_log(spark, base))
+
+
+TRACK_RATINGS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM play_log WHERE page IN ('Thumbs Up', 'Thumbs Down')),
+i AS (SELECT *, row_number() OVER () AS id FROM c),
+j AS (SELECT i.id, i.page, p.artist, p.song, row_number() OVER (PARTITION BY i.id ORDER BY p.ts DESC, p.itemInSession DESC,
+             p.artist DESC NULLS LAST, p.song DESC NULLS LAST) AS place
+      FROM i LEFT JOIN play_log p ON p.page = 'NextSong' AND p.userId = i.userId AND p.sessionId = i.sessionId
+           AND (p.ts < i.ts OR (p.ts = i.ts AND p.itemInSession < i.itemInSession)))
+SELECT artist, song, CAST(count(*) FILTER (page = 'Thumbs Up') AS BIGINT) AS thumbs_up,
+       CAST(count(*) FILTER (page = 'Thumbs Down') AS BIGINT) AS thumbs_down
+FROM j WHERE place = 1 GROUP BY artist, song
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.places import region
 from encore.functions.time import calendar_parts
 from encore.operators.star import build_artists, build_songs
 from encore.plans.dims import latest_users
@@ -276,3 +277,53 @@ FROM f JOIN a ON f.artist_id = a.artist_id
 WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def plays_with_totals(fact: DataFrame) -> DataFrame:
+    """Plays and listeners by day, level and region, with the totals over each of them.
+
+    ``all_days``, ``all_levels`` and ``all_regions`` tell a total from a value that is missing. Plays are
+    first added up per listener, so the eight groupings run over far fewer rows than the fact holds.
+    """
+    kept = {"day": "all_days", "level": "all_levels", "region": "all_regions"}
+    listeners = fact.groupBy(F.to_date("start_time").alias("day"), "level", region("location").alias("region"), "user_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = listeners.cube(*kept).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in kept.items()],
+        F.sum("n").alias("plays"), F.count_distinct("user_id").alias("listeners"),
+    )
+    return totals.select(*kept, *kept.values(), "plays", "listeners")
+
+
+def plays_report_with_totals(spark: SparkSession, base: str) -> DataFrame:
+    return plays_with_totals(fact_rows(spark, base))
+
+
+PLAYS_REPORT_WITH_TOTALS_SQL = f"""
+WITH f AS (SELECT CAST(start_time AS DATE) AS day, level, trim(regexp_extract(location, '[^,]*$')) AS region, user_id FROM ({PLAY_TUPLES_SQL}))
+SELECT day, level, region, grouping(day) = 1 AS all_days, grouping(level) = 1 AS all_levels, grouping(region) = 1 AS all_regions,
+       CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT user_id) AS BIGINT) AS listeners
+FROM f GROUP BY CUBE (day, level, region)
+"""
+
+
+def royalties(fact: DataFrame) -> DataFrame:
+    """Each subscriber's monthly fee of 1, shared among artists by the subscriber's own paid plays."""
+    month = F.trunc("start_time", "month").alias("month")
+    shares = fact.where("level = 'paid'").groupBy(month, "user_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = shares.groupBy("month", "user_id").agg(F.sum("n").alias("total"))
+    return shares.join(totals, ["month", "user_id"]).groupBy("month", "artist_id").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.sum(F.col("n") / F.col("total")).alias("royalty")
+    )
+
+
+def artist_royalties(spark: SparkSession, base: str) -> DataFrame:
+    return royalties(fact_rows(spark, base))
+
+
+ARTIST_ROYALTIES_SQL = f"""
+WITH f AS (SELECT *, CAST(date_trunc('month', start_time) AS DATE) AS month FROM ({PLAY_TUPLES_SQL}) WHERE level = 'paid'),
+p AS (SELECT month, artist_id, user_id, 1.0::DOUBLE / count(*) OVER (PARTITION BY month, user_id) AS part FROM f)
+SELECT month, artist_id, CAST(count(DISTINCT user_id) AS BIGINT) AS subscribers, sum(part) AS royalty FROM p GROUP BY 1, 2
+"""

@@ -33,6 +33,10 @@ def song_catalog(spark: SparkSession, base: str) -> DataFrame:
     return read(spark, base, "song_catalog")
 
 
+def member_log(spark: SparkSession, base: str) -> DataFrame:
+    return read(spark, base, "member_log")
+
+
 def user_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return read(spark, base, "user_snapshot")
 

@@ -42,7 +42,7 @@ def spark():
     session.stop()
 
 
-TABLES = ["play_log", "song_catalog", "log_lines", "song_files", "user_snapshot", "json_paths", "orders"]
+TABLES = ["play_log", "song_catalog", "log_lines", "song_files", "user_snapshot", "json_paths", "orders", "member_log"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import activity, audits, catalog, dims
+from encore.plans import activity, audits, catalog, dims, listening, members, reports
 from tests.conftest import assert_same_rows, duck, sf_dir
 
 CASES = [
@@ -31,6 +31,12 @@ CASES = [
     (dims.scd2_user_levels, dims.SCD2_USER_LEVELS_SQL),
     (audits.audit_primary_keys, audits.AUDIT_PRIMARY_KEYS_SQL),
     (audits.audit_foreign_keys, audits.AUDIT_FOREIGN_KEYS_SQL),
+    (activity.track_ratings, activity.TRACK_RATINGS_SQL),
+    (listening.listening_together, listening.LISTENING_TOGETHER_SQL),
+    (listening.shared_accounts, listening.SHARED_ACCOUNTS_SQL),
+    (reports.plays_report_with_totals, reports.PLAYS_REPORT_WITH_TOTALS_SQL),
+    (reports.artist_royalties, reports.ARTIST_ROYALTIES_SQL),
+    (members.membership_survival, members.MEMBERSHIP_SURVIVAL_SQL),
 ]
 
 

@@ -66,6 +66,18 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def stored_meanwhile(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored rows of the time that ``events`` span, which are all that they can repeat.
+
+    The bounds come from one column of the events and reach the scan of the stored table, so a
+    daily load reads a day of a fact sorted by time, not all of it.
+    """
+    bounds = [f("ts").cast("string") for f in (F.min, F.max)]
+    first, last, without = events.agg(*bounds, F.count_if(F.col("ts").isNull())).first()
+    within = F.col("start_time").between(*[F.lit(x).cast("timestamp_ntz") for x in (first, last)])
+    return stored.where(within | F.col("start_time").isNull() if without else within)
+
+
 def build_songplays(
     events: DataFrame, songs: DataFrame, start_id: int = 0, stored: DataFrame | None = None
 ) -> DataFrame:
@@ -88,7 +100,7 @@ def build_songplays(
     )
     checked = require_not_null(tuples, [c for c in REQUIRED["songplays"] if c != "songplay_id"], "songplays")
     if stored is not None:
-        checked = null_safe_anti(checked, stored, SONGPLAY_TUPLE)
+        checked = null_safe_anti(checked, stored_meanwhile(stored, events), SONGPLAY_TUPLE)
     return with_dense_ids(checked, "songplay_id", SONGPLAY_TUPLE, start=start_id)
 
 
@@ -140,5 +152,5 @@ def build_time(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     stamps = events.select(F.col("ts").alias("start_time")).distinct()
     stamps = require_not_null(stamps, ["start_time"], "time")
     if stored is not None:
-        stamps = stamps.join(stored.select("start_time").distinct(), "start_time", "left_anti")
+        stamps = stamps.join(stored_meanwhile(stored, events).select("start_time").distinct(), "start_time", "left_anti")
     return stamps.select("start_time", *calendar_parts("start_time"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.time import epoch_millis_to_ntz
+from encore.functions.time import epoch_millis_to_ntz, week_start
 from encore.operators import star
 from encore.operators.ordered import ordered_scan
 from encore.operators.quality import ascending_nulls_last, one_per_key
-from encore.plans.activity import signed_in, time_bucket
+from encore.plans.activity import file_day, signed_in, time_bucket
 from encore.plans.star import PLAY_TUPLES_SQL
 from encore.sources import inputs
 from encore.sources.warehouse import Warehouse
@@ -153,38 +153,56 @@ def level_periods(log: DataFrame) -> DataFrame:
     )
 
 
-def close_periods(periods: DataFrame) -> DataFrame:
-    """valid_to = the next period's valid_from; the last period is current.
+def merge_level_history(history: DataFrame, recent: DataFrame, since: int) -> DataFrame:
+    """Bring a stored type-2 history up to date with the log's rows from ``since`` (epoch ms) on.
 
-    Periods are few per user (one per level change), so this window is small even for
-    the heaviest user.
+    ``recent`` holds every such row, those of earlier deliveries too, so a late row takes effect at its
+    own time. Periods that ended before ``since`` stay as stored. The one then open is closed where
+    the level next changes; a user whose level stays the same keeps it open. Only periods, a few per
+    user, are windowed.
     """
-    w = Window.partitionBy("user_id").orderBy("valid_from", "item", "level")
-    nxt = F.lead("valid_from").over(w)
-    return periods.select(
-        "user_id", "level", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current")
+    start = epoch_millis_to_ntz(F.lit(since))
+    past = history.where(F.col("valid_from") < start)
+    ended = F.coalesce(F.col("valid_to") < start, F.lit(False))
+    still_open = past.where(~ended).select("user_id", F.col("level").alias("open_level"), F.col("valid_from").alias("open_from"))
+    runs = level_periods(recent).join(still_open.select("user_id", "open_level"), "user_id", "left")
+    in_order = Window.partitionBy("user_id").orderBy("valid_from", "item", "level")
+    continues = (F.col("place") == 1) & F.col("level").eqNullSafe(F.col("open_level"))
+    fresh = runs.withColumn("place", F.row_number().over(in_order)).where(~continues)
+    following = F.lead("valid_from").over(in_order)
+    fresh = fresh.select("user_id", "level", "valid_from", following.alias("valid_to"), following.isNull().alias("is_current"))
+    changed = fresh.groupBy("user_id").agg(F.min("valid_from").alias("changed"))
+    closed = still_open.join(changed, "user_id", "left").select(
+        "user_id", F.col("open_level").alias("level"), F.col("open_from").alias("valid_from"),
+        F.col("changed").alias("valid_to"), F.col("changed").isNull().alias("is_current"),
     )
+    return past.where(ended).unionByName(closed).unionByName(fresh)
 
 
-def merge_level_history(history: DataFrame, periods: DataFrame) -> DataFrame:
-    """Merge new level periods into a stored type-2 history.
+LEVEL_HISTORY = "user_level_history"
+LEVEL_HISTORY_COLUMNS = "user_id int, level string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
 
-    Stored and new periods of a user are put in order of time, late ones included; a period
-    at the level of the one before it just continues that.
-    """
-    stored = history.select("user_id", "level", "valid_from", F.lit(-1).cast("bigint").alias("item"))
-    w = Window.partitionBy("user_id").orderBy("valid_from", "item", "level")
-    every = stored.unionByName(periods).withColumn("_before", F.lag("level").over(w))
-    return close_periods(every.where(~F.col("level").eqNullSafe(F.col("_before")) | F.col("_before").isNull()))
+
+def update_level_history(wh: Warehouse, log: DataFrame, delivered: DataFrame) -> None:
+    """Merge a delivery of the log into the stored history; ``log`` holds all rows so far, the delivery included."""
+    since = delivered.agg(F.min("ts")).first()[0]
+    if not wh.exists(LEVEL_HISTORY):
+        wh.save_extra(wh.spark.createDataFrame([], LEVEL_HISTORY_COLUMNS), LEVEL_HISTORY)
+    if since is None:
+        return
+    merged = merge_level_history(wh.table(LEVEL_HISTORY), log.where(F.col("ts") >= since), since)
+    merged.checkpoint(eager=True).write.mode("overwrite").insertInto(wh.name(LEVEL_HISTORY))
+    wh.refresh(LEVEL_HISTORY)
 
 
 def scd2_user_levels(spark: SparkSession, base: str) -> DataFrame:
-    """Type-2 history of user levels, merged into an (initially empty) stored history."""
-    wh = Warehouse.scratch(spark, "levels")
-    empty = spark.createDataFrame([], "user_id int, level string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
-    merged = merge_level_history(empty, level_periods(inputs.play_log(spark, base)))
-    wh.save_extra(merged, "user_level_history", mode="overwrite")
-    return wh.table("user_level_history")
+    """Type-2 history of user levels, kept up to date as the log arrives week by week."""
+    wh, log = Warehouse.scratch(spark, "levels"), inputs.play_log(spark, base)
+    week = week_start(file_day())
+    for (last,) in log.select(week).distinct().orderBy(F.asc_nulls_first(week)).collect():
+        so_far = log.where(week.isNull() | (week <= F.lit(last)))
+        update_level_history(wh, so_far, log.where(week.eqNullSafe(F.lit(last))))
+    return wh.table(LEVEL_HISTORY)
 
 
 SCD2_USER_LEVELS_SQL = """

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans.dims import merge_level_history
+from encore.functions.time import ntz_to_epoch_millis
+from encore.plans.dims import LEVEL_HISTORY, update_level_history
 from encore.plans.layout import export_by_month
 from encore.sources.json_files import is_single_object, load_songs_json
 from encore.sources.raw_lines import load_valid_lines, quarantined_lines
 from encore.sources.warehouse import Warehouse
 from encore.streaming.sinks import exactly_once
 
-HISTORY = "user_id int, level string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
-
 
 def test_only_one_whole_object_counts(spark):
     # Deliberately corrupted lines, made up for the test.
@@ -47,16 +47,30 @@ def test_song_year_is_whole(spark, tmp_path, year, loads):
             songs.collect()
 
 
-def test_late_periods_and_ties_enter_a_stored_history(spark):
-    day = [datetime(2025, 9, d) for d in range(1, 9)]
-    stored = spark.createDataFrame([(1, "free", day[0], day[4], False), (1, "paid", day[4], None, True)], HISTORY)
-    periods = [(1, "paid", day[2], 0), (1, "free", day[6], 1), (1, "paid", day[6], 2), (2, "free", day[1], 5)]
-    merged = merge_level_history(stored, spark.createDataFrame(periods, "user_id int, level string, valid_from timestamp_ntz, item bigint"))
-    found = sorted((r.user_id, r.valid_from, r.valid_to or datetime.max, r.level, r.is_current) for r in merged.collect())
-    assert found == [
-        (1, day[0], day[2], "free", False), (1, day[2], day[6], "paid", False), (1, day[6], day[6], "free", False),
-        (1, day[6], datetime.max, "paid", True), (2, day[1], datetime.max, "free", True),
-    ]
+@pytest.mark.parametrize("cut", [1, 2, 3])
+def test_level_history_grows_with_deliveries_as_if_loaded_at_once(spark, cut):
+    """Deliveries hold late rows and switches within one moment; merging one again changes nothing."""
+    pick = random.Random(cut)
+    rows = sorted((str(pick.randrange(4)), pick.randrange(40) * 500, pick.randrange(3), pick.choice(["free", "paid"])) for _ in range(160))
+    late = [(abs(ts - pick.choice([0, 0, 6000])) // 5000, row) for row in rows for ts in [row[1]]]
+    schema = "userId string, ts long, itemInSession long, level string"
+    wh, so_far = Warehouse.scratch(spark, "history"), []
+    for k in sorted({k for k, _ in late}):
+        part = [row for own, row in late if own == k]
+        so_far += part
+        for _ in range(2):
+            update_level_history(wh, spark.createDataFrame(so_far, schema), spark.createDataFrame(part, schema))
+    update_level_history(wh, spark.createDataFrame(so_far, schema), spark.createDataFrame([], schema))
+    want, last = Counter(), {}
+    for user, ts, _, level in sorted(set(rows)):
+        if last.get(user, (None,))[0] != level:
+            if user in last:
+                want[int(user), *last[user], ts] += 1
+            last[user] = (level, ts)
+    want.update((int(user), *period, None) for user, period in last.items())
+    stored = wh.table(LEVEL_HISTORY).select("user_id", "level", ntz_to_epoch_millis("valid_from"), ntz_to_epoch_millis("valid_to"), "is_current").collect()
+    assert Counter(tuple(r[:4]) for r in stored) == want
+    assert all(r.is_current == (r[3] is None) for r in stored)
 
 
 def test_a_month_is_written_by_many_tasks(spark, tmp_path):

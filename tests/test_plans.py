@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from encore.operators.keys import new_keys_only
+from encore.operators.star import stored_meanwhile
 from encore.plans import activity, reports
 from tests.conftest import sf_dir
 
@@ -39,3 +40,15 @@ def test_not_in_is_an_anti_join(spark):
 def test_hot_user_window_is_bucketed(spark):
     text = plan_text(activity.level_changes(spark, sf_dir()))
     assert "_bucket" in text
+
+
+def test_a_repeatable_load_reads_only_its_time_range(spark, tmp_path):
+    stored = spark.sql("SELECT TIMESTAMP_NTZ'2025-09-01 00:00:00' + make_interval(0, 0, 0, id) AS start_time FROM range(30)")
+    stored.union(spark.sql("SELECT CAST(NULL AS timestamp_ntz)")).write.parquet(str(tmp_path / "fact"))
+    fact = spark.read.parquet(str(tmp_path / "fact"))
+    events = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2025-09-03 08:00:00', TIMESTAMP_NTZ'2025-09-05 00:00:00')) AS ts")
+    kept = stored_meanwhile(fact, events)
+    assert "GreaterThanOrEqual(start_time,2025-09-03T08:00)" in plan_text(kept)
+    assert kept.count() == 2
+    assert stored_meanwhile(fact, events.union(spark.sql("SELECT CAST(NULL AS timestamp_ntz)"))).count() == 3
+    assert stored_meanwhile(fact, events.where("false")).count() == 0

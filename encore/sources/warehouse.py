@@ -73,6 +73,30 @@ class Warehouse:
         df.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(self.name(table))
         self.refresh(table)
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Give one of the seven tables new content, which may be read from the table itself.
+
+        The rows are written to a copy, which then takes the table's place, so a stop leaves either the
+        old or the new table whole; ``finish_replacing`` ends a swap that stopped half-way.
+        """
+        kept = self.name(f"{table}_kept")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {kept} ({ddl(ALL_TABLES[table])}) USING parquet")
+        rows.select(*ALL_TABLES[table].names).write.insertInto(kept, overwrite=True)
+        self._swap(table)
+
+    def finish_replacing(self, tables: list[str]) -> None:
+        for table in tables:
+            if self.exists(f"{table}_old"):
+                self._swap(table)
+
+    def _swap(self, table: str) -> None:
+        kept, old = f"{table}_kept", f"{table}_old"
+        if self.exists(table) and not self.exists(old):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(old)}")
+        if not self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(kept)} RENAME TO {self.name(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old)}")
+
     def refresh(self, table: str) -> None:
         """Drop cached file listings of a table written through another session.
 

@@ -124,11 +124,13 @@ def mixed(docs: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy: float
 
 
 def repeated(docs: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """``docs`` with all columns, each document as often as the mix uses it."""
-    uses = mixed(docs, max_repeats).groupBy("doc_id").agg(F.max("pass").alias("uses"))
-    return docs.join(uses.withColumnRenamed("doc_id", "used"), F.expr("doc_id <=> used")).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "uses")).alias("use")
-    ).select(docs.columns)
+    """``docs`` with all columns, each document as often as the mix uses it.
+
+    Rows without an id, or with the same one, are told apart by their texts and sources.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text", "source"))
+    uses = mixed(rows.withColumn("doc_id", F.col("_row")), max_repeats).groupBy(F.col("doc_id").alias("_row")).agg(F.max("pass").alias("_uses"))
+    return rows.join(uses, "_row").select(*docs.columns, F.explode(F.sequence(F.lit(1), "_uses")).alias("_use")).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

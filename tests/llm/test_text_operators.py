@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from encore.llm import fingerprints, language_id, mixing, near_duplicates, packing, text_scores
 from encore.llm.shingles import WordHashes, shingle_set
+from encore.llm.tables import save
 
 SCHEMA = "doc_id long, text string, lang string, source string, block string, word string"
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru", "sen"], "bb": ["blo", "grü", "sch", "wend", "tz"]}
@@ -217,3 +219,23 @@ def test_stages_keep_texts_without_ids_and_one_row_of_each_group(spark):
     assert sorted(map(str, kept.collect())) == sorted(map(str, table.where("text IS NOT NULL").collect()))
     once = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, kept, "").collect()]
     assert sorted(once, key=str) == sorted([*texts.items(), (7, made_up("aa", 60, 98)), (None, made_up("aa", 60, 99))], key=str)
+
+
+def test_pipeline_carries_rows_without_ids_through_every_stage(spark, tmp_path):
+    """Texts are made up. A third of the rows have no id, some ids are shared, and one source is small."""
+    rows = [(None if i % 3 == 0 else i // 2, made_up(("aa", "bb")[i % 2], 60, i), ("aa", "bb")[i % 2], "small" if i % 10 == 1 else "large") for i in range(120)]
+    rows += [rows[0]] * 3 + [(None, None, None, "large"), (7, "", "aa", None)]
+    docs = spark.createDataFrame([(*r, None if r[1] is None else len(r[1])) for r in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = save(stage(spark, docs, ""), "stage")
+    kept = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert set(kept.values()) == {1} and len(kept) == 120
+    mixed_docs = save(corpus_pipeline.STAGES[2][1](spark, docs, ""), "stage")
+    used = Counter((r.doc_id, r.text, r.source) for r in mixed_docs.collect())
+    assert {(i, text) for i, text, _ in used} == set(kept)
+    assert {n for (*_, source), n in used.items() if source == "large"} == {1}
+    assert max(n for (*_, source), n in used.items() if source == "small") > 1
+    packed = corpus_pipeline.STAGES[3][1](spark, mixed_docs, "")
+    assert packed.where("piece = 0").count() == used.total()
+    docs.where("false").write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -64,13 +68,42 @@ def test_own_notice_before_nearest_folder(spark):
     assert licenses.licensed(table.where("false")).count() == 0
 
 
-def test_lines_without_a_searched_word_match_no_notice():
-    _, vectors, _ = licenses.weights(licenses.NOTICES)
-    searched = licenses.anchors(vectors, licenses.SIMILARITY)
-    for vector in vectors.values():
-        rest = {word: part for word, part in vector.items() if word not in searched}
-        # The most alike line has just these words, in the notice's own proportions.
-        assert sum(part**2 for part in rest.values()) ** 0.5 < licenses.SIMILARITY
+def test_headers_texts_and_tags_are_recognised_as_people_write_them(spark):
+    wrapped = (
+        "#!/bin/sh\n#\n# Frobnicate, made up for this test.\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,\n\nrun"
+    )
+    permission = (
+        "Copyright 1999 Someone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of\nthis software and associated documentation files (the \"Software\"), to deal in\n"
+        "the Software without restriction, including without limitation the rights to\nuse, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of\nthe Software, and to permit persons to whom the Software is furnished to do so,\nsubject to the following conditions:\n\nMore."
+    )
+    texts = {
+        "MIT": ["// SPDX-License-Identifier: MIT", "Distributed under the terms of the MIT license", permission, "x = 1\n/* Released under MIT License */"],
+        "GPL-3.0": [wrapped, "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"],
+        "Apache-2.0": ["                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS"],
+        None: ["The licence of this car is void.", "He was released under a general amnesty", "public version of the software", "long text " * 20000],
+    }
+    rows = [(f"{licence} {i}", None, text) for licence, own in texts.items() for i, text in enumerate(own)]
+    found = {r.file_id: r.licence for r in licenses.licensed(spark.createDataFrame(rows, "file_id string, path string, text string")).collect()}
+    assert found == {i: None if i.startswith("None") else i.split()[0] for i, _, _ in rows}
+
+
+def test_notices_equal_a_comparison_with_every_template(spark):
+    """Lines are made up by dropping and adding words of templates."""
+    rarity, vectors, other = licenses.weights(licenses.TEMPLATES)
+    pick = random.Random(6)
+    rows, want = [], {}
+    for i in range(300):
+        words = [w for w in pick.choice(licenses.TEMPLATES)[1].split() if pick.random() < 0.8] + pick.choices(["foo", "license", "version", "public"], k=pick.randrange(4))
+        rows.append((i, None, " ".join(words)))
+        counts = Counter(w for w in re.findall(licenses.WORD, rows[-1][2].lower()) if w not in licenses.COMMON)
+        size = sum((n * rarity.get(w, other)) ** 2 for w, n in counts.items()) ** 0.5
+        scores = [sum(n * rarity.get(w, other) * vector.get(w, 0) for w, n in counts.items()) / (size or 1) for vector in vectors]
+        best = min((-round(score, 9), licence) for score, (licence, _) in zip(scores, licenses.TEMPLATES, strict=True))
+        want[i] = best[1] if -best[0] >= licenses.SIMILARITY else None
+    found = {r.file_id: r.licence for r in licenses.licensed(spark.createDataFrame(rows, "file_id int, path string, text string")).collect()}
+    assert found == want
+    assert None in want.values() and len(set(want.values())) > 5
 
 
 def test_common_turns_are_the_prompt(spark):

@@ -34,17 +34,11 @@ def formatted(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("user")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    digest = F.xxhash64("role", "text")
     chosen = F.col("side") == "chosen"
-    same = [
-        F.count_if(chosen) == F.count_if(~chosen),
-        F.coalesce(F.bit_xor(F.when(chosen, digest)), F.lit(0)) == F.coalesce(F.bit_xor(F.when(~chosen, digest)), F.lit(0)),
-        F.max(F.when(chosen, digest)).eqNullSafe(F.max(F.when(~chosen, digest))),
-    ]
     parting = (
-        turns.groupBy("pair_id", "turn")
-        .agg((same[0] & same[1] & same[2]).alias("same"))
-        .where("NOT same")
+        turns.groupBy("pair_id", "turn", F.xxhash64("role", "text").alias("digest"))
+        .agg(F.count_if(chosen).alias("chosen"), F.count_if(~chosen).alias("rejected"))
+        .where("chosen != rejected")
         .groupBy(F.col("pair_id").alias("parted"))
         .agg(F.min("turn").alias("first_own"))
     )

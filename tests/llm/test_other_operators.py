@@ -115,12 +115,16 @@ def test_common_turns_are_the_prompt(spark):
         (2, "chosen", 0, None, None), (2, "rejected", 0, None, None), (2, "chosen", 1, "assistant", "more"),
         (None, "chosen", None, "user", "x"),
     ]
+    # The same turn number thrice: {a, a, b} is not {c, c, b}, whatever the order.
+    turns += [(3, side, 0, "user", text) for side, texts in (("chosen", "aab"), ("rejected", "ccb")) for text in texts]
+    turns += [(4, side, 0, "user", text) for side, texts in (("chosen", "aab"), ("rejected", "aba")) for text in texts]
     table = spark.createDataFrame([(*t, "x") for t in turns], "pair_id long, side string, turn long, role string, text string, part string")
     rows = preferences.formatted(table).collect()
     found = sorted((r.pair_id or 0, r.part, r.turn, r.trained) for r in rows)
     assert found == [
         (0, "chosen", preferences.LAST, False), (1, "chosen", 1, True), (1, "chosen", 2, False), (1, "prompt", 0, False),
         (1, "rejected", 1, True), (1, "rejected", 2, False), (2, "chosen", 1, True), (2, "prompt", 0, False),
+        *[(3, side, 0, False) for side in ("chosen", "rejected") for _ in range(3)], *[(4, "prompt", 0, False)] * 3,
     ]
     assert preferences.formatted(table.where("false")).count() == 0
 

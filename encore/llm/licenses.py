@@ -116,7 +116,11 @@ def own_notices(files: DataFrame, templates: list[tuple[str, str]], similarity:
     rows = [(w, i, licence, share, rarity[w]) for i, ((licence, _), vector) in enumerate(zip(templates, vectors, strict=True)) for w, share in vector.items()]
     kind = "array<struct<word: string, template: int, licence: string, share: double, rarity: double>>"
     terms = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in rows])), kind)))
-    words = parts_of(files, needed).select("file_id", "path", "part", F.explode(F.regexp_extract_all("text", F.lit(f"({WORD})"))).alias("word"))
+    texts = parts_of(files, needed).select("file_id", "path", "part", F.regexp_extract_all("text", F.lit(f"({WORD})")).alias("words"))
+    # What a text holds in no template bounds its cosine; most long ones can't reach the wanted one.
+    own = F.size(F.filter("words", lambda w: w.isin(*rarity))) * max(rarity.values())
+    foreign = F.size(F.array_except("words", F.array(*map(F.lit, [*rarity, *COMMON])))) * other**2
+    words = texts.where(own * own * (similarity**-2 - 1) >= foreign - 1e-9).select("file_id", "path", "part", F.explode("words").alias("word"))
     counted = save(words.where(~F.col("word").isin(*COMMON)).groupBy("file_id", "path", "part", "word").count(), "words")
     rare = terms.select("word", "rarity").distinct()
     weighed = counted.join(rare, "word", "left").withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(other))).drop("rarity")

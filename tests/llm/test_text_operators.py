@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -123,11 +124,29 @@ def test_fingerprint_likeness_matches_shared_paragraphs(docs, texts, empty):
         edited = text[doc_id][: len(text[doc_id]) - cut] + text[after][:cut]
         assert rows[doc_id].near_edited == pytest.approx(shared(text[doc_id], edited))
         assert rows[doc_id].near_next == pytest.approx(shared(text[doc_id], text[after]))
+        assert rows[doc_id].n_chars == len(text[doc_id])
+        assert rows[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
     assert rows[110].fingerprint == rows[111].fingerprint == rows[1].fingerprint
     assert len({r.fingerprint for r in rows.values()}) == len(set(text.values()))
     assert fingerprints.compared(empty).count() == 0
 
 
+def test_stored_fingerprints_of_long_texts_are_compared_without_the_texts(spark):
+    """Lines are numbers made up here; the versions differ in 3 of 100,000 and have other group counts at 2,049."""
+    long, short = [f"line {i}" for i in range(100_000)], [f"line {i}" for i in range(2_048)]
+    pairs = [(long, long[3:]), (short, [*short, "one more"]), (["a"], ["b"]), ([], []), (short, long)]
+    rows = spark.createDataFrame([(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    digests = rows.select("i", *[fingerprints.paragraphs(F.col(c)).alias(c) for c in "ab"])
+    stored = save(digests.select("*", *[fingerprints.written(F.lit(""), fingerprints.sketches(F.col(c))).alias(f"{c}_print") for c in "ab"]), "prints")
+    told = fingerprints.likeness(*[fingerprints.parsed(F.col(f"{c}_print")) for c in "ab"])
+    whole = fingerprints.likeness_of_sets(F.col("a"), F.col("b"))
+    found = {r.i: (r.told, r.whole) for r in stored.select("i", told.alias("told"), whole.alias("whole")).collect()}
+    wanted = [len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1.0 for a, b in pairs]
+    assert [found[i][1] for i in range(5)] == pytest.approx(wanted)
+    assert [found[i][0] for i in range(4)] == pytest.approx(wanted[:4])
+    assert found[4][0] is None
+
+
 def test_languages_of_held_out_texts(docs, texts, empty):
     known = docs.where("doc_id < 20")
     found = {r.doc_id: r for r in language_id.judged(docs, language_id.learn(known)).collect()}

@@ -7,7 +7,7 @@ per partition before the shuffle, so neither repeats nor a heavy user skew them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
@@ -66,31 +66,24 @@ def approx_play_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def sample_rows(df: DataFrame, cols: list[str], fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, reproducibly.
+def in_sample(cols: list[str], fraction: float, seed: int) -> Column:
+    """Whether a row is kept, each independently with probability ``fraction``.
 
     The decision is a hash of the row's own values and the seed, so it does not depend
     on partitioning or row order and a rerun keeps exactly the same rows.
     """
     buckets = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(buckets))
-    return df.where(h < F.lit(int(round(fraction * buckets))))
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(buckets)) < F.lit(round(fraction * buckets))
 
 
 def sampled_plays_by_level(
     spark: SparkSession, base: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Plays per users.level estimated from a 1% sample of the fact rows."""
-    fact = fact_rows(spark, base)
+    """Plays per users.level estimated from a 1% sample of the fact rows.
+
+    One pass over the fact counts each user's sampled rows, none included, so a level whose
+    plays all missed the sample is still listed.
+    """
+    sampled = fact_rows(spark, base).groupBy("user_id").agg(F.count_if(in_sample(SONGPLAY_TUPLE, fraction, seed)).alias("n"))
     users = users_after_load(spark, base).select("user_id", "level")
-    sample = sample_rows(fact, SONGPLAY_TUPLE, fraction, seed)
-    est = (
-        sample.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(users, "user_id")
-        .groupBy("level")
-        .agg((F.sum("n") / F.lit(fraction)).alias("est_plays"))
-    )
-    levels = users.join(fact.select("user_id").distinct(), "user_id", "left_semi").select("level").distinct()
-    return levels.join(est, levels["level"].eqNullSafe(est["level"]), "left").select(
-        levels["level"], F.coalesce(est["est_plays"], F.lit(0.0)).alias("est_plays")
-    )
+    return sampled.join(users, "user_id").groupBy("level").agg((F.sum("n") / F.lit(fraction)).alias("est_plays"))

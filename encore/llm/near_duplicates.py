@@ -74,7 +74,7 @@ def sketches(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its whole shingle set as bytes."""
+    """Each ``doc_id`` once, however often its row is repeated, and its whole shingle set as bytes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
@@ -82,7 +82,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             found = [shingle_set(text.as_py(), words).tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
-    return docs.mapInArrow(sets, "doc_id long, shingles binary")
+    # Dealt by id first: the aggregate and the join after it then share one shuffle and one sort.
+    return docs.mapInArrow(sets, "doc_id long, shingles binary").repartition("doc_id").groupBy("doc_id").agg(F.min("shingles").alias("shingles"))
 
 
 def meetings(copies: DataFrame) -> DataFrame:

@@ -107,6 +107,8 @@ def test_near_copies_match_comparing_all_pairs(docs, texts, empty, monkeypatch):
     found = {r.doc_id: (r.class_id, r.links) for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {i: (root[i], links[i]) for i in sets}
     assert near_duplicates.near_duplicates(empty).count() == 0
+    repeated = near_duplicates.shingle_sets(docs.select("doc_id", "text").union(docs.select("doc_id", "text")))
+    assert sorted(r.doc_id for r in repeated.select("doc_id").collect()) == sorted(sets)
 
 
 def test_fingerprint_likeness_matches_shared_paragraphs(docs, texts, empty):

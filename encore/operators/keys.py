@@ -65,17 +65,33 @@ def with_dense_ids(
     # inputs, which keeps the global order, and keeps many ranges for large ones.
     ordered = source.repartitionByRange(*cols).sortWithinPartitions(*cols)
     ordered = ordered.checkpoint(eager=True)
+    tagged, offsets = with_offsets(ordered, F.count(F.lit(1)))
+    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    ids = (F.lit(start).cast("bigint") + F.col("_offset") + position).alias(id_col)
+    return tagged.join(F.broadcast(offsets), "_part").select(ids, *[F.col(f"`{c}`") for c in rows.columns])
+
+
+def with_offsets(ordered: DataFrame, size: Column) -> tuple[DataFrame, DataFrame]:
+    """Checkpointed rows with their partition and place, and per partition the ``size`` of those before it."""
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg(size.alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    ids = (F.lit(start).cast("bigint") + F.col("_offset") + position).alias(id_col)
-    return tagged.join(F.broadcast(offsets), "_part").select(ids, *[F.col(f"`{c}`") for c in rows.columns])
+    return tagged, counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+
+
+def with_first_ids(groups: DataFrame, key: str, size: str, start: int = 0) -> DataFrame:
+    """(key, first_id): where the ids of each group begin if groups of ``size`` rows are numbered in the order of ``key``."""
+    checkpoint_root(groups.sparkSession)
+    ordered = groups.repartitionByRange(key).sortWithinPartitions(key).checkpoint(eager=True)
+    tagged, offsets = with_offsets(ordered, F.sum(size))
+    before = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_within", F.coalesce(F.sum(size).over(before), F.lit(0)))
+    first = F.lit(start).cast("bigint") + F.col("_offset") + F.col("_within")
+    return within.join(F.broadcast(offsets), "_part").select(key, first.alias("first_id"))
 
 
 def next_id(table: DataFrame, id_col: str) -> int:

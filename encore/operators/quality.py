@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.keys import null_safe_anti
+
 
 def key_text(c: Column, data_type: T.DataType) -> Column:
     """A key value as text: integers in decimal, timestamps 'yyyy-MM-dd HH:mm:ss.SSS'."""
@@ -25,17 +29,21 @@ def duplicate_keys(df: DataFrame, key: str, table: str) -> DataFrame:
     )
 
 
-def orphans(fact: DataFrame, dim: DataFrame, key: str, dimension: str) -> DataFrame:
-    """(dimension, key_value, fact_rows) for non-NULL fact keys missing from the dimension.
+def orphans(fact: DataFrame, dimensions: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """(dimension, key_value, fact_rows) for non-NULL fact keys missing from their dimension.
 
-    The fact is first reduced to one row per key with its count, so the anti-join moves
-    distinct keys only.
+    ``dimensions`` gives each dimension's key and rows. One pass over the fact counts the values of
+    all keys, each in a row that holds no other key, so the anti-join moves distinct keys only.
     """
-    dtype = fact.schema[key].dataType
-    keys = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
-    missing = keys.join(dim.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    keys = [key for key, _ in dimensions.values()]
+    types = {key: fact.schema[key].dataType for key in keys}
+    counts = fact.groupingSets([[F.col(key)] for key in keys], *keys).agg(F.count(F.lit(1)).alias("fact_rows"))
+    held = [df.select(*[(F.col(k) if k == key else F.lit(None)).cast(types[k]).alias(k) for k in keys]) for key, df in dimensions.values()]
+    missing = null_safe_anti(counts.dropna(how="all", subset=keys), reduce(DataFrame.unionByName, held), keys)
     return missing.select(
-        F.lit(dimension).alias("dimension"), key_text(F.col(key), dtype).alias("key_value"), "fact_rows"
+        F.coalesce(*[F.when(F.col(key).isNotNull(), F.lit(name)) for name, (key, _) in dimensions.items()]).alias("dimension"),
+        F.coalesce(*[key_text(F.col(key), types[key]) for key in keys]).alias("key_value"),
+        "fact_rows",
     )
 
 

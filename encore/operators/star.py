@@ -9,12 +9,15 @@ variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.time import calendar_parts
-from encore.operators.keys import new_keys_only, null_safe_anti, require_not_null, with_dense_ids
+from encore.operators.keys import new_keys_only, null_safe_anti, require_not_null, with_dense_ids, with_first_ids
 from encore.schemas import REQUIRED, SONGPLAY_TUPLE
+from encore.session import shuffle_partitions
 
 PLAY_PAGE = "NextSong"
 
@@ -34,7 +37,17 @@ def catalog_keys(songs: DataFrame) -> DataFrame:
     return songs.select("artist_name", "title", "song_id", "artist_id").distinct()
 
 
-def match_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
+# The log's columns of the fact; its order begins with the moment.
+MOMENT = ["ts", "user_id", "level"]
+PLAY_COLUMNS = [*MOMENT, "session_id", "location", "user_agent"]
+
+
+def play_names(events: DataFrame) -> DataFrame:
+    """What a play brings to the fact, repeats included: its columns and the names to find its tracks by."""
+    return plays(events).select(*PLAY_COLUMNS, "artist", "song").dropna(subset=["artist", "song"])
+
+
+def match_songs(played: DataFrame, tracks: DataFrame) -> DataFrame:
     """Pair each play with every catalog song of equal artist name and title.
 
     Names compare exactly (case, blanks, Unicode); NULL never matches; duration is not
@@ -42,28 +55,34 @@ def match_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     broadcast or sort-merge from the catalog's runtime size and splits a partition
     made heavy by a popular song.
     """
-    cat = catalog_keys(songs)
-    return plays(events).join(
-        cat, (F.col("artist") == F.col("artist_name")) & (F.col("song") == F.col("title")), "inner"
-    )
+    return played.join(tracks, (F.col("artist") == F.col("artist_name")) & (F.col("song") == F.col("title")))
+
+
+def fact_columns() -> list[Column]:
+    """The eight fact columns of a play joined with a track."""
+    return [
+        F.col("ts").alias("start_time"),
+        F.col("user_id").cast("int").alias("user_id"),
+        "level",
+        "song_id",
+        "artist_id",
+        F.col("session_id").cast("int").alias("session_id"),
+        "location",
+        "user_agent",
+    ]
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The distinct eight-column fact tuples (no ids) - what every fact report reads."""
-    return (
-        match_songs(events, songs)
-        .select(
-            F.col("ts").alias("start_time"),
-            F.col("user_id").cast("int").alias("user_id"),
-            "level",
-            "song_id",
-            "artist_id",
-            F.col("session_id").cast("int").alias("session_id"),
-            "location",
-            "user_agent",
-        )
-        .distinct()
-    )
+    """The distinct eight-column fact tuples (no ids) - what every fact report reads.
+
+    A play of a title that an artist recorded many times gives many tuples, so repeats are
+    removed from plays and catalog before the join. After it, only tracks that the catalog
+    has under several names can give a tuple twice, and only their rows are compared.
+    """
+    names = F.count(F.lit(1)).over(Window.partitionBy("song_id", "artist_id"))
+    rows = match_songs(play_names(events).distinct(), catalog_keys(songs).withColumn("names", names))
+    renamed = rows.where("names > 1").select(*fact_columns()).distinct()
+    return rows.where("names = 1").select(*fact_columns()).unionByName(renamed)
 
 
 def stored_meanwhile(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -88,20 +107,42 @@ def build_songplays(
     the job before anything is written. With ``stored`` (repeatable loads), tuples
     equal to a stored row on all eight columns, NULLs equal, are left out.
     """
-    tuples = match_songs(events, songs).select(
-        F.col("ts").alias("start_time"),
-        F.col("user_id").cast("int").alias("user_id"),
-        "level",
-        "song_id",
-        "artist_id",
-        F.col("session_id").cast("int").alias("session_id"),
-        "location",
-        "user_agent",
-    )
-    checked = require_not_null(tuples, [c for c in REQUIRED["songplays"] if c != "songplay_id"], "songplays")
-    if stored is not None:
-        checked = null_safe_anti(checked, stored_meanwhile(stored, events), SONGPLAY_TUPLE)
-    return with_dense_ids(checked, "songplay_id", SONGPLAY_TUPLE, start=start_id)
+    required = [c for c in REQUIRED["songplays"] if c != "songplay_id"]
+    known = None if stored is None else stored_meanwhile(stored, events)
+    if known is None or known.isEmpty():
+        return require_not_null(numbered_songplays(events, songs, start_id), required, "songplays")
+    checked = require_not_null(songplay_rows(events, songs), required, "songplays")
+    fresh = null_safe_anti(checked, known, SONGPLAY_TUPLE)
+    return with_dense_ids(fresh, "songplay_id", SONGPLAY_TUPLE, start=start_id, distinct=False)
+
+
+def numbered_songplays(events: DataFrame, songs: DataFrame, start_id: int) -> DataFrame:
+    """The distinct fact tuples, numbered in their order without sorting them.
+
+    Only moments are sorted: each gets the number of its first tuple from the sizes of those
+    before it. A moment with one play has the tracks of one name, whose places are found once in
+    the catalog. Tuples of moments with several plays are compared and sorted among themselves.
+    """
+    others = [c for c in PLAY_COLUMNS if c not in MOMENT]
+    named = Window.partitionBy("artist_name", "title")
+    place = F.row_number().over(named.orderBy("song_id", "artist_id")) - 1
+    tracks = catalog_keys(songs).select("*", place.alias("place"), F.count(F.lit(1)).over(named).alias("size"))
+    moment = F.struct(*MOMENT).alias("moment")
+    # A fixed number of parts keeps each small: their rows are hashed and sorted in memory.
+    parts = shuffle_partitions(events.sparkSession)
+    played = play_names(events).select(moment, *others, "artist", "song").repartition(parts, "moment").distinct()
+    played = played.withColumn("plays", F.count(F.lit(1)).over(Window.partitionBy("moment")))
+    single, several = played.where("plays = 1"), played.where("plays > 1")
+
+    mixed = match_songs(several, tracks).select("moment", "song_id", "artist_id", *others).distinct()
+    in_order = Window.partitionBy("moment").orderBy("song_id", "artist_id", *others)
+    mixed = mixed.withColumn("place", F.row_number().over(in_order) - 1)
+    sizes = match_songs(single, tracks.where("place = 0")).select("moment", "size")
+    firsts = with_first_ids(sizes.unionByName(mixed.groupBy("moment").agg(F.count(F.lit(1)).alias("size"))), "moment", "size", start_id)
+
+    rows = match_songs(single.join(firsts, "moment"), tracks), mixed.join(firsts, "moment")
+    number = (F.col("first_id") + F.col("place")).alias("songplay_id")
+    return reduce(DataFrame.unionByName, [df.select("*", "moment.*").select(number, *fact_columns()) for df in rows])
 
 
 def user_rows(events: DataFrame) -> DataFrame:

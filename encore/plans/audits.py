@@ -52,16 +52,7 @@ SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) FROM t GRO
 
 
 def audit_foreign_keys_of(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    checks = [
-        orphans(fact, tables["time"], "start_time", "time"),
-        orphans(fact, tables["users"], "user_id", "users"),
-        orphans(fact, tables["songs"], "song_id", "songs"),
-        orphans(fact, tables["artists"], "artist_id", "artists"),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return orphans(fact, {table: (PRIMARY_KEYS[table], tables[table]) for table in ("time", "users", "songs", "artists")})
 
 
 def audit_foreign_keys(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 from collections import Counter
@@ -99,3 +100,12 @@ def test_a_new_checkpoint_skips_no_data(spark, tmp_path):
             query.trigger(availableNow=True).start().awaitTermination()
     assert sorted(r.x for r in wh.table("landed").collect()) == [0, 1]
     assert wh.table("stream_batches").select("query").distinct().count() == 2
+
+
+def test_song_files_load_packed_or_not_and_set_up_one_reader_for_the_plain_ones(spark, tmp_path):
+    # Both records are made up for the test.
+    (tmp_path / "a.json").write_text('{"song_id": "S1", "title": "Gr\u00fcn"}', encoding="utf-8")
+    (tmp_path / "b.json.gz").write_bytes(gzip.compress(b'{\n"song_id": "S2"\n}'))
+    songs = load_songs_json(spark, str(tmp_path))
+    assert sorted((r.song_id, r.title) for r in songs.collect()) == [("S1", "Gr\u00fcn"), ("S2", None)]
+    assert "binaryFile" in songs._jdf.queryExecution().executedPlan().toString()

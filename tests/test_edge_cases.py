@@ -109,3 +109,11 @@ def test_song_files_load_packed_or_not_and_set_up_one_reader_for_the_plain_ones(
     songs = load_songs_json(spark, str(tmp_path))
     assert sorted((r.song_id, r.title) for r in songs.collect()) == [("S1", "Gr\u00fcn"), ("S2", None)]
     assert "binaryFile" in songs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_song_files_do_not_give_many_tasks(spark, tmp_path):
+    for i in range(600):
+        (tmp_path / f"{i}.json").write_text(f'{{"song_id": "S{i}"}}')
+    songs = load_songs_json(spark, str(tmp_path))
+    assert songs.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert songs.distinct().count() == 600

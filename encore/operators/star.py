@@ -9,6 +9,7 @@ variant.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,20 @@ MOMENT = ["ts", "user_id", "level"]
 PLAY_COLUMNS = [*MOMENT, "session_id", "location", "user_agent"]
 
 
+# Log rows whose plays one task removes repeats from and sorts, in memory.
+ROWS_IN_A_PART = 250_000
+
+
+def parts_for(log_rows: int) -> int:
+    """In how many parts the plays of a log of this size are matched."""
+    return math.ceil(log_rows / ROWS_IN_A_PART)
+
+
+def in_parts(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` into ``parts`` if the session's shuffles have fewer, and so larger, ones."""
+    return rows.repartition(parts, *keys) if parts > shuffle_partitions(rows.sparkSession) else rows
+
+
 def play_names(events: DataFrame) -> DataFrame:
     """What a play brings to the fact, repeats included: its columns and the names to find its tracks by."""
     return plays(events).select(*PLAY_COLUMNS, "artist", "song").dropna(subset=["artist", "song"])
@@ -72,15 +87,17 @@ def fact_columns() -> list[Column]:
     ]
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame, parts: int = 0) -> DataFrame:
     """The distinct eight-column fact tuples (no ids) - what every fact report reads.
 
     A play of a title that an artist recorded many times gives many tuples, so repeats are
     removed from plays and catalog before the join. After it, only tracks that the catalog
     has under several names can give a tuple twice, and only their rows are compared.
+    ``parts`` (see ``parts_for``) keeps the memory of a task the same however long the log is.
     """
     names = F.count(F.lit(1)).over(Window.partitionBy("song_id", "artist_id"))
-    rows = match_songs(play_names(events).distinct(), catalog_keys(songs).withColumn("names", names))
+    played = in_parts(play_names(events), parts, "artist", "song").distinct()
+    rows = match_songs(played, catalog_keys(songs).withColumn("names", names))
     renamed = rows.where("names > 1").select(*fact_columns()).distinct()
     return rows.where("names = 1").select(*fact_columns()).unionByName(renamed)
 
@@ -98,7 +115,7 @@ def stored_meanwhile(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def build_songplays(
-    events: DataFrame, songs: DataFrame, start_id: int = 0, stored: DataFrame | None = None
+    events: DataFrame, songs: DataFrame, start_id: int = 0, stored: DataFrame | None = None, parts: int = 0
 ) -> DataFrame:
     """Fact rows with dense surrogate ids start_id .. start_id + n - 1.
 
@@ -110,13 +127,13 @@ def build_songplays(
     required = [c for c in REQUIRED["songplays"] if c != "songplay_id"]
     known = None if stored is None else stored_meanwhile(stored, events)
     if known is None or known.isEmpty():
-        return require_not_null(numbered_songplays(events, songs, start_id), required, "songplays")
-    checked = require_not_null(songplay_rows(events, songs), required, "songplays")
+        return require_not_null(numbered_songplays(events, songs, start_id, parts), required, "songplays")
+    checked = require_not_null(songplay_rows(events, songs, parts), required, "songplays")
     fresh = null_safe_anti(checked, known, SONGPLAY_TUPLE)
     return with_dense_ids(fresh, "songplay_id", SONGPLAY_TUPLE, start=start_id, distinct=False)
 
 
-def numbered_songplays(events: DataFrame, songs: DataFrame, start_id: int) -> DataFrame:
+def numbered_songplays(events: DataFrame, songs: DataFrame, start_id: int, parts: int = 0) -> DataFrame:
     """The distinct fact tuples, numbered in their order without sorting them.
 
     Only moments are sorted: each gets the number of its first tuple from the sizes of those
@@ -129,18 +146,19 @@ def numbered_songplays(events: DataFrame, songs: DataFrame, start_id: int) -> Da
     tracks = catalog_keys(songs).select("*", place.alias("place"), F.count(F.lit(1)).over(named).alias("size"))
     moment = F.struct(*MOMENT).alias("moment")
     # A fixed number of parts keeps each small: their rows are hashed and sorted in memory.
-    parts = shuffle_partitions(events.sparkSession)
-    played = play_names(events).select(moment, *others, "artist", "song").repartition(parts, "moment").distinct()
+    moments = max(parts, shuffle_partitions(events.sparkSession))
+    played = play_names(events).select(moment, *others, "artist", "song").repartition(moments, "moment").distinct()
     played = played.withColumn("plays", F.count(F.lit(1)).over(Window.partitionBy("moment")))
     single, several = played.where("plays = 1"), played.where("plays > 1")
 
     mixed = match_songs(several, tracks).select("moment", "song_id", "artist_id", *others).distinct()
     in_order = Window.partitionBy("moment").orderBy("song_id", "artist_id", *others)
     mixed = mixed.withColumn("place", F.row_number().over(in_order) - 1)
-    sizes = match_songs(single, tracks.where("place = 0")).select("moment", "size")
+    names = in_parts(single.select("moment", "artist", "song"), parts, "artist", "song")
+    sizes = match_songs(names, tracks.where("place = 0")).select("moment", "size")
     firsts = with_first_ids(sizes.unionByName(mixed.groupBy("moment").agg(F.count(F.lit(1)).alias("size"))), "moment", "size", start_id)
 
-    rows = match_songs(single.join(firsts, "moment"), tracks), mixed.join(firsts, "moment")
+    rows = match_songs(in_parts(single.join(firsts, "moment"), parts, "artist", "song"), tracks), mixed.join(firsts, "moment")
     number = (F.col("first_id") + F.col("place")).alias("songplay_id")
     return reduce(DataFrame.unionByName, [df.select("*", "moment.*").select(number, *fact_columns()) for df in rows])
 

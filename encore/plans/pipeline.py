@@ -52,7 +52,7 @@ def star_step(wh: Warehouse, table: str, idempotent: bool = False) -> Callable[[
     if table == "songplays":
         stored = wh.table("songplays")
         return lambda: star.build_songplays(
-            events, songs, start_id=next_id(stored, "songplay_id"), stored=stored if idempotent else None
+            events, songs, start_id=next_id(stored, "songplay_id"), stored=stored if idempotent else None, parts=star.parts_for(events.count())
         )
     if table == "users":
         return lambda: star.build_users(events, wh.table("users"))

@@ -83,8 +83,7 @@ def _append_and_read(wh: Warehouse, rows: DataFrame, table: str) -> DataFrame:
 def build_songplays(spark: SparkSession, base: str) -> DataFrame:
     """Song-play fact rows appended to an empty songplays table, read back."""
     wh = Warehouse.scratch(spark, "songplays")
-    rows = star.build_songplays(inputs.staged_events(spark, base), inputs.staged_songs(spark, base))
-    return _append_and_read(wh, rows, "songplays")
+    return _append_and_read(wh, fact_with_ids(spark, base), "songplays")
 
 
 def build_users(spark: SparkSession, base: str) -> DataFrame:
@@ -124,13 +123,17 @@ def users_after_load(spark: SparkSession, base: str) -> DataFrame:
     return snapshot.select(*fresh.columns).unionByName(fresh)
 
 
+def log_parts(spark: SparkSession, base: str) -> int:
+    return star.parts_for(inputs.play_log(spark, base).count())
+
+
 def fact_rows(spark: SparkSession, base: str) -> DataFrame:
     """The distinct fact tuples (without ids) that reports aggregate."""
-    return star.songplay_rows(inputs.staged_events(spark, base), inputs.staged_songs(spark, base))
+    return star.songplay_rows(inputs.staged_events(spark, base), inputs.staged_songs(spark, base), log_parts(spark, base))
 
 
 def fact_with_ids(spark: SparkSession, base: str) -> DataFrame:
-    return star.build_songplays(inputs.staged_events(spark, base), inputs.staged_songs(spark, base))
+    return star.build_songplays(inputs.staged_events(spark, base), inputs.staged_songs(spark, base), parts=log_parts(spark, base))
 
 
 def star_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:

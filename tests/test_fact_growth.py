@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -50,6 +51,15 @@ def test_ids_follow_the_order_of_the_distinct_tuples(small):
     assert rows.count() == rows.distinct().count() == len(want) and rows.columns == SONGPLAY_TUPLE
 
 
+def test_a_longer_log_is_matched_in_more_parts(small):
+    log, songs = small
+    assert [star.parts_for(n) for n in (0, 1, 1_000_000)] == [0, 1, 4]
+    for build in (star.songplay_rows, star.build_songplays):
+        rows = build(log, songs, parts=20)
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, build(log, songs).collect()))
+        assert re.search(r"hashpartitioning\(artist#\d+, song#\d+, 20\)", rows._jdf.queryExecution().executedPlan().toString())
+
+
 def shuffled_rows(plan) -> int:
     """Rows written by the shuffles of a plan that has run."""
     kind, written = plan.getClass().getSimpleName(), plan.metrics().get("shuffleRecordsWritten")

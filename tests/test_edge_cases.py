@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.time import ntz_to_epoch_millis
 from encore.plans.dims import LEVEL_HISTORY, update_level_history
 from encore.plans.layout import export_by_month
-from encore.sources.json_files import is_single_object, load_songs_json
+from encore.sources.json_files import is_single_object, load_events_json, load_songs_json
 from encore.sources.raw_lines import load_valid_lines, quarantined_lines
 from encore.sources.warehouse import Warehouse
 from encore.streaming.sinks import exactly_once
@@ -28,6 +28,15 @@ def test_only_one_whole_object_counts(spark):
     assert found == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
 
 
+def test_log_lines_are_stripped_once(spark, tmp_path):
+    # Log lines made up for the test.
+    (tmp_path / "log.json").write_text('\t{"userId": "5", "song": " x "} \r\n \t\n\x0b{"userId": "6"}\f\n')
+    events = load_events_json(spark, str(tmp_path))
+    assert sorted((int(r.user_id), r.song) for r in events.collect()) == [(5, " x "), (6, None)]
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(value#") == 1 and "regexp_replace" not in plan
+
+
 def test_lines_that_do_not_fit_staging_are_set_aside(spark):
     # Log lines with values that can't be loaded, made up for the test.
     good = ['{"userId": "5", "ts": 1e12, "gender": "F"}', '{"length": ".5", "sessionId": "", "status": null}', '{"UserID": "x"}']

@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.operators.quality import orphans
@@ -57,7 +58,18 @@ def test_a_longer_log_is_matched_in_more_parts(small):
     for build in (star.songplay_rows, star.build_songplays):
         rows = build(log, songs, parts=20)
         assert sorted(map(repr, rows.collect())) == sorted(map(repr, build(log, songs).collect()))
-        assert re.search(r"hashpartitioning\(artist#\d+, song#\d+, 20\)", rows._jdf.queryExecution().executedPlan().toString())
+        assert re.search(r"hashpartitioning\(artist#\d+, song#\d+, share#\d+, 20\)", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def test_plays_of_a_popular_song_are_dealt_to_several_parts(spark, monkeypatch):
+    log = events(spark, [(ms % 900 + 1, ms % 3, 1, "A", "x") for ms in range(1000)] + [(5, 1, 1, "B", "x")])
+    songs = catalog(spark, TRACKS)
+    want = [sorted(map(repr, build(log, songs).collect())) for build in (star.songplay_rows, star.build_songplays)]
+    monkeypatch.setattr(star, "PLAYS_IN_A_SHARE", 50)
+    assert [sorted(map(repr, build(log, songs, parts=20).collect())) for build in (star.songplay_rows, star.build_songplays)] == want
+    played, _ = star.in_shares(star.play_names(log), star.catalog_keys(songs).withColumn("place", F.lit(0)), 20)
+    sizes = star.in_parts(played, 20).where("artist = 'A'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 5 and max(r["count"] for r in sizes) < 500
 
 
 def shuffled_rows(plan) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import star
 from encore.operators.quality import orphans
 from encore.schemas import SONGPLAY_TUPLE, STAGING_EVENTS, STAGING_SONGS
+from encore.sources.warehouse import Warehouse
 
 
 def events(spark, rows):
@@ -88,6 +89,30 @@ def test_many_recordings_of_a_title_are_not_shuffled_per_play(spark):
         assert shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 5_000
 
 
+def test_stored_rows_are_left_out_whether_a_play_has_all_or_some_of_them(small):
+    log, songs = small
+    every = sorted(star.build_songplays(log, songs).collect())
+    stored = log.sparkSession.createDataFrame
+    schema = star.build_songplays(log, songs).schema
+    for kept in ([], every, every[::2], every[1::2], every[:3] + every[:1], every[-4:]):
+        want = [r[1:] for r in every if r not in kept]
+        got = sorted(star.build_songplays(log, songs, 50, stored(kept, schema), parts=20).collect())
+        assert [r.songplay_id for r in got] == list(range(50, 50 + len(want)))
+        assert [r[1:] for r in got] == want
+
+
+def test_stored_rows_are_not_shuffled_to_find_new_plays(spark):
+    log = events(spark, [(ms, 1, 1, "A", "x") for ms in range(1, 301)])
+    songs = catalog(spark, [("A", "x", f"S{i}", "R") for i in range(300)])
+    wh = Warehouse.scratch(spark, "stored")
+    wh.create_tables(["songplays"])
+    wh.append(star.build_songplays(log.where("ts != '2025-09-01 00:00:00.007'"), songs), "songplays")
+    played = star.play_names(log)
+    new = star.plays_to_add(played, star.catalog_keys(songs), star.as_staged(wh.table("songplays"), played))
+    assert [(r.ts.microsecond, r.partly) for r in new.collect()] == [(7000, False)]
+    assert shuffled_rows(new._jdf.queryExecution().executedPlan()) < 5_000
+
+
 def test_one_pass_finds_the_orphans_of_all_keys(spark):
     fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (None, None)], "user_id int, song_id string")
     users, songs = spark.createDataFrame([(2,), (None,)], "user_id int"), spark.createDataFrame([("a",)], "song_id string")
